@@ -29,7 +29,7 @@ def field_text(obj: Column, key: str) -> Column:
 def field_type(obj: Column, key: str) -> Column:
     """The JSON type of a field as Spark names it (STRING, DOUBLE, DECIMAL(p,s), BIGINT,
     BOOLEAN, OBJECT<...>, ARRAY<...>); null for JSON null or an absent key."""
-    return F.schema_of_variant(obj[key])
+    return F.nullif(F.schema_of_variant(obj[key]), F.lit("VOID"))
 
 
 def field_is_string(obj: Column, key: str) -> Column:

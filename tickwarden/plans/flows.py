@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.operators import audits, bars, calendar, monitoring, quality, serving
 from tickwarden.operators.normalize import CURATED_COLUMNS, DEFAULT_NOW, curate_daily_prices, normalize_prices
-from tickwarden.session import configure
+from tickwarden.session import configure, ensure_checkpoint_dir
 from tickwarden.sources import quotes
 from tickwarden.sources.landing import raw_price_lines, scan_bar_zone, scan_price_zone
 from tickwarden.sources.tables import read_table
@@ -209,6 +209,10 @@ class MonitorFlow:
 
     @cached_property
     def run_log(self) -> DataFrame:
+        """One row per run or refusal; written once to the checkpoint folder (reliable
+        checkpoint) because every metric and alarm query reads it, which also
+        keeps their plans small."""
+        ensure_checkpoint_dir(self.spark)
         parts = [
             monitoring.quote_run_log(self.quotes.summary, self.quotes.first_landed),
             monitoring.event_run_log(self.prices.verdicts, self.prices.first_landed),
@@ -218,7 +222,7 @@ class MonitorFlow:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return out.checkpoint(eager=True)
 
     @cached_property
     def metrics(self) -> DataFrame:
