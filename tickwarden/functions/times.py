@@ -16,12 +16,13 @@ ISO_TEXT = (
 _DAY_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _part(c: Column, idx: int) -> Column:
-    return F.regexp_extract(c, ISO_TEXT, idx)
+def _digits(c: Column, pos: int, n: int) -> Column:
+    return F.substring(c, pos, n).cast("int")
 
 
-def _int_part(c: Column, idx: int) -> Column:
-    return F.when(_part(c, idx) != "", _part(c, idx).cast("int")).otherwise(F.lit(0))
+def _has_offset(c: Column) -> Column:
+    # After the shape check, a value with a time ends in Z, in +hh:mm/-hh:mm, or in digits.
+    return (F.length(c) >= 25) & F.substring(c, -6, 1).isin("+", "-")
 
 
 def real_day(c: Column) -> Column:
@@ -30,26 +31,41 @@ def real_day(c: Column) -> Column:
 
 
 def iso_parses(c: Column) -> Column:
-    """True when the text is a real ISO-8601 date or date-time as defined above; null never parses."""
-    ok = c.rlike(ISO_TEXT) & F.try_to_date(_part(c, 1), "yyyy-MM-dd").isNotNull()
-    ok = ok & (_int_part(c, 2) < 24) & (_int_part(c, 3) < 60) & (_int_part(c, 4) < 60)
-    ok = ok & (_int_part(c, 8) < 24) & (_int_part(c, 9) < 60)
+    """True when the text is a real ISO-8601 date or date-time as defined above; null never parses.
+
+    One regular-expression match checks the shape; the fields then sit at fixed
+    positions, so the range checks are plain substrings.
+    """
+    has_time = F.length(c) > 10
+    clock_ok = (_digits(c, 12, 2) < 24) & (_digits(c, 15, 2) < 60) & (_digits(c, 18, 2) < 60)
+    offset_ok = (_digits(c, -5, 2) < 24) & (_digits(c, -2, 2) < 60)
+    ok = (
+        c.rlike(ISO_TEXT)
+        & F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull()
+        & (~has_time | clock_ok)
+        & (~_has_offset(c) | offset_ok)
+    )
     return F.coalesce(ok, F.lit(False))
 
 
 def iso_to_timestamp(c: Column) -> Column:
     """The UTC instant of a parsing value (offset applied, none means UTC, fraction cut to
     microseconds); null when it does not parse."""
-    day_micros = F.unix_date(F.try_to_date(_part(c, 1), "yyyy-MM-dd")).cast("bigint") * F.lit(86_400_000_000)
-    frac = F.substring(F.rpad(_part(c, 5), 6, "0"), 1, 6).cast("bigint")
-    clock = (
-        _int_part(c, 2).cast("bigint") * 3_600_000_000
-        + _int_part(c, 3).cast("bigint") * 60_000_000
-        + _int_part(c, 4).cast("bigint") * 1_000_000
-        + frac
-    )
-    offset = (_int_part(c, 8) * 3600 + _int_part(c, 9) * 60).cast("bigint") * 1_000_000
-    signed = F.when(_part(c, 7) == "-", -offset).otherwise(offset)
+    has_time = F.length(c) > 10
+    day_micros = F.unix_date(F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")).cast("bigint") * F.lit(86_400_000_000)
+    zone_len = F.when(_has_offset(c), 6).when(c.endswith("Z"), 1).otherwise(0)
+    frac_len = F.greatest(F.length(c) - zone_len - 20, F.lit(0))
+    frac_text = F.substring(c, F.lit(21), frac_len)
+    frac_micros = F.when(frac_len > 0, F.substring(F.rpad(frac_text, 6, "0"), 1, 6).cast("bigint")).otherwise(0)
+    clock = F.when(
+        has_time,
+        _digits(c, 12, 2).cast("bigint") * 3_600_000_000
+        + _digits(c, 15, 2).cast("bigint") * 60_000_000
+        + _digits(c, 18, 2).cast("bigint") * 1_000_000
+        + frac_micros,
+    ).otherwise(F.lit(0).cast("bigint"))
+    offset = (_digits(c, -5, 2) * 3600 + _digits(c, -2, 2) * 60).cast("bigint") * 1_000_000
+    signed = F.when(~_has_offset(c), F.lit(0).cast("bigint")).when(F.substring(c, -6, 1) == "-", -offset).otherwise(offset)
     return F.when(iso_parses(c), F.timestamp_micros(day_micros + clock - signed))
 
 

@@ -31,9 +31,16 @@ BAR_FIELDS = (
 
 
 def distinct_lines(landed: DataFrame) -> DataFrame:
-    """One row per (run_id, seq): the greatest payload and the earliest landed_at."""
-    return landed.groupBy("run_id", "seq").agg(
-        F.max("payload").alias("payload"), F.min("landed_at").alias("landed_at")
+    """One row per (run_id, seq): the greatest payload and the earliest landed_at.
+
+    Copies are rare, so a map-side partial aggregation would sort every row
+    before the shuffle and remove almost nothing; the lines are shuffled on
+    (run_id, seq) first and aggregated once, in parallel, after the exchange.
+    """
+    return (
+        landed.repartition("run_id", "seq")
+        .groupBy("run_id", "seq")
+        .agg(F.max("payload").alias("payload"), F.min("landed_at").alias("landed_at"))
     )
 
 
