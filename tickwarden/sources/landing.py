@@ -44,8 +44,19 @@ def distinct_lines(landed: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    return lines.select("run_id", "seq", "landed_at", "payload", parse_object(F.col("payload")).alias("_obj"))
+def _parsed(landed: DataFrame) -> DataFrame:
+    """Distinct lines with the chosen payload parsed once, inside the dedup aggregation.
+
+    Parsing in the aggregation's result keeps the parse where filters cannot be
+    pushed past it: a filter on a parsed field above a plain projection would be
+    rewritten by the optimizer to re-parse the JSON for every field it names.
+    """
+    best = F.max("payload")
+    return (
+        landed.repartition("run_id", "seq")
+        .groupBy("run_id", "seq")
+        .agg(best.alias("payload"), F.min("landed_at").alias("landed_at"), parse_object(best).alias("_obj"))
+    )
 
 
 def scan_price_zone(price_events: DataFrame) -> DataFrame:
@@ -56,7 +67,7 @@ def scan_price_zone(price_events: DataFrame) -> DataFrame:
     price from a number.
     """
     obj = F.col("_obj")
-    return _parsed(distinct_lines(price_events.select("run_id", "seq", "payload", "landed_at"))).select(
+    return _parsed(price_events.select("run_id", "seq", "payload", "landed_at")).select(
         "run_id",
         "seq",
         "landed_at",
@@ -70,7 +81,7 @@ def scan_price_zone(price_events: DataFrame) -> DataFrame:
 def scan_bar_zone(daily_bars_raw: DataFrame) -> DataFrame:
     """Landed daily-bar lines with the fixed raw schema plus the keys each line carries."""
     obj = F.col("_obj")
-    return _parsed(distinct_lines(daily_bars_raw.select("run_id", "seq", "payload", "landed_at"))).select(
+    return _parsed(daily_bars_raw.select("run_id", "seq", "payload", "landed_at")).select(
         "run_id",
         "seq",
         "landed_at",

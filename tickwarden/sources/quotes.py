@@ -25,9 +25,15 @@ _DAY = "07. latest trading day"
 
 
 def _with_quote(responses: DataFrame) -> DataFrame:
-    """Parse the body once; keep the quote's JSON type and its fields as a string map."""
+    """Parse the body once; keep the quote's JSON type and its fields as a string map.
+
+    The parsed body comes out of a one-element explode: filters on fields derived
+    from it stay above the generator instead of being rewritten by the optimizer
+    into one JSON parse per field reference.
+    """
     quote = F.col("_obj")[_QUOTE]
-    return responses.withColumn("_obj", parse_object(F.col("body"))).withColumns(
+    parsed = responses.select("*", F.explode(F.array(parse_object(F.col("body")))).alias("_obj"))
+    return parsed.withColumns(
         {"_qtype": F.schema_of_variant(quote), "_quote": F.try_variant_get(quote, "$", "map<string,string>")}
     )
 
