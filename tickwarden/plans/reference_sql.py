@@ -206,6 +206,325 @@ RUN_ERROR_ALARM_SQL = _invocation_alarm("'error', 'timeout'")
 RUN_THROTTLE_ALARM_SQL = _invocation_alarm("'throttled'")
 
 
+def _iso_ts(x: str) -> str:
+    """DuckDB: the UTC instant of an ISO value that passes the check, else NULL."""
+    frac = f"regexp_extract({x}, '^.{{19}}\\.([0-9]{{1,9}})', 1)"
+    frac_us = f"(CASE WHEN {frac} = '' THEN 0 ELSE CAST(rpad(substr({frac}, 1, 6), 6, '0') AS BIGINT) END)"
+    clock = (
+        f"(CASE WHEN length({x}) > 10 THEN (CAST(substr({x}, 12, 2) AS BIGINT) * 3600 + CAST(substr({x}, 15, 2) AS BIGINT) * 60"
+        f" + CAST(substr({x}, 18, 2) AS BIGINT)) * 1000000 + {frac_us} ELSE 0 END)"
+    )
+    sign = f"regexp_extract({x}, '([+-])([0-9]{{2}}):([0-9]{{2}})$', 1)"
+    off = (
+        f"(CASE WHEN length({x}) >= 25 AND {sign} <> '' THEN (CASE WHEN {sign} = '-' THEN -1 ELSE 1 END)"
+        f" * (CAST(regexp_extract({x}, '([0-9]{{2}}):([0-9]{{2}})$', 1) AS BIGINT) * 3600"
+        f" + CAST(regexp_extract({x}, '([0-9]{{2}}):([0-9]{{2}})$', 2) AS BIGINT) * 60) * 1000000 ELSE 0 END)"
+    )
+    day = f"epoch_us(CAST(try_strptime(substr({x}, 1, 10), '%Y-%m-%d') AS TIMESTAMP))"
+    return f"(CASE WHEN {_iso_ok(x)} THEN make_timestamp({day} + {clock} - {off}) END)"
+
+
+def _real_day(x: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END)"
+    )
+
+
+_BAR_LINES = """
+bar_lines AS (
+  SELECT run_id, seq, max(payload) AS payload, min(landed_at) AS landed_at
+  FROM daily_bars_raw GROUP BY run_id, seq
+),
+bar_objs AS (
+  SELECT run_id, seq, landed_at,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS obj
+  FROM bar_lines
+),
+bar_scan AS (
+  SELECT run_id, seq, obj IS NULL AS corrupt,
+         obj ->> '$.symbol' AS symbol, obj ->> '$.date' AS date, obj ->> '$.open' AS open, obj ->> '$.high' AS high,
+         obj ->> '$.low' AS low, obj ->> '$.close' AS close, obj ->> '$.volume' AS volume,
+         obj ->> '$.currency' AS currency, obj ->> '$.ts_market' AS ts_market, obj ->> '$.ts_ingest' AS ts_ingest,
+         obj ->> '$.source' AS source,
+         CASE WHEN obj IS NOT NULL THEN list_sort(list_distinct(json_keys(obj))) END AS keys
+  FROM bar_objs
+),
+curated AS (
+  SELECT run_id, seq, corrupt, keys,
+         upper(%(sym)s) AS symbol, date,
+         %(open)s AS open, %(high)s AS high, %(low)s AS low, %(close)s AS close,
+         CASE WHEN regexp_full_match(%(vol)s, '%(num)s')
+              THEN TRY_CAST(trunc(TRY_CAST(%(vol)s AS DECIMAL(38, 18))) AS BIGINT) END AS volume,
+         coalesce(upper(%(cur)s), 'USD') AS currency, ts_market, ts_ingest, coalesce(source, 'unknown') AS source
+  FROM bar_scan
+)
+""" % {
+    "sym": _strip("symbol"),
+    "open": _double("open"),
+    "high": _double("high"),
+    "low": _double("low"),
+    "close": _double("close"),
+    "vol": _strip("volume"),
+    "num": _NUM,
+    "cur": _strip("currency"),
+}
+
+_REQUIRED = ("symbol", "date", "open", "high", "low", "close")
+
+
+def _bar_gate(source: str, name: str) -> str:
+    """CTEs ending in ``name``: one bar-gate verdict per run of the CTE ``source``."""
+    has = ",\n         ".join(
+        f"coalesce(bool_or(NOT corrupt AND list_contains(keys, '{k}')), false) AS has_{k}" for k in _REQUIRED
+    )
+    quoted = ", ".join("CASE WHEN NOT has_%s THEN '''%s''' END" % (k, k) for k in _REQUIRED)
+    missing = f"concat_ws(', ', {quoted})"
+    exps = " + ".join(
+        [
+            "(bool_or(symbol IS NULL))::INT",
+            "(coalesce(bool_or(symbol IS NOT NULL AND NOT regexp_full_match(symbol, '[A-Z.\\-]{1,10}')), false))::INT",
+            "(bool_or(date IS NULL))::INT",
+        ]
+        + [f"(bool_or({c} IS NULL))::INT" for c in ("open", "high", "low", "close")]
+        + [f"(coalesce(bool_or({c} IS NOT NULL AND {c} <= 0), false))::INT" for c in ("open", "high", "low", "close")]
+    )
+    return f"""
+{name}_counts AS (
+  SELECT run_id, count(*) AS n_rows, {has},
+         count(*) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL) AS non_numeric,
+         count(*) FILTER (WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+                          AND (low > high OR open < low OR open > high OR close < low OR close > high)) AS invariant,
+         count(*) FILTER (WHERE NOT {_iso_ok('date')}) AS bad_date,
+         count(*) FILTER (WHERE volume IS NULL OR NOT {_iso_ok('ts_market')} OR NOT {_iso_ok('ts_ingest')}) AS bad_vts,
+         {exps} AS k
+  FROM {source} GROUP BY run_id
+),
+{name} AS (
+  SELECT run_id, n_rows,
+         CASE WHEN n_rows = 0 THEN 'No records to validate'
+              WHEN {missing} <> '' THEN 'Missing columns: [' || {missing} || ']'
+              WHEN non_numeric > 0 THEN 'OHLC contains non-numeric values'
+              WHEN invariant > 0 THEN 'OHLC invariant failed for ' || invariant || ' rows'
+              WHEN bad_date > 0 THEN 'date contains unparseable timestamps'
+              WHEN k > 0 THEN 'FAIL: ' || k || ' expectations failed'
+              WHEN bad_vts > 0 THEN 'volume or timestamps missing or invalid'
+              ELSE 'PASS' END AS message
+  FROM {name}_counts
+)
+"""
+
+
+OHLC_QUALITY_GATE_SQL = f"""
+WITH {_BAR_LINES}, {_bar_gate('curated', 'gate')}
+SELECT run_id, n_rows::BIGINT AS n_rows, message = 'PASS' AS ok, message FROM gate
+"""
+
+CURATE_DAILY_PRICES_SQL = f"""
+WITH {_BAR_LINES}
+SELECT run_id, seq, symbol, date, open, high, low, close, volume, currency, ts_market, ts_ingest, source FROM curated
+"""
+
+NORMALIZE_PRICES_SQL = f"""
+WITH {_PRICE_LINES}
+SELECT run_id, seq, symbol, price, currency, ts_market, ts_ingest, source FROM norm
+"""
+
+_VALID_LOADS = """
+loads_v AS (%s),
+req AS (
+  SELECT DISTINCT l.run_id, l.mode, l.window_start, l.window_end, upper(%s) AS symbol
+  FROM loads_v l JOIN bar_loads b USING (run_id), unnest(b.symbols) u(x)
+  WHERE l.valid AND upper(%s) <> ''
+),
+grid AS (
+  SELECT r.run_id, r.symbol, CAST(t AS DATE) AS date
+  FROM req r, generate_series(CAST(r.window_start AS TIMESTAMP), CAST(r.window_end AS TIMESTAMP), INTERVAL 1 DAY) g(t)
+  WHERE isodow(CAST(t AS DATE)) <= 5
+)
+""" % (VALIDATE_LOAD_REQUESTS_SQL.strip(), _strip("x"), _strip("x"))
+
+SYMBOL_DAY_GRID_SQL = f"""
+WITH {_VALID_LOADS}
+SELECT run_id, symbol, date FROM grid
+"""
+
+_CANDIDATES = f"""
+cands AS (
+  SELECT c.*, r.mode
+  FROM curated c JOIN req r ON c.run_id = r.run_id AND c.symbol = r.symbol
+  WHERE {_real_day('c.date')} IS NULL
+     OR ({_real_day('c.date')} BETWEEN r.window_start AND r.window_end AND isodow({_real_day('c.date')}) <= 5)
+)
+"""
+
+
+def _window_sql(mode: str) -> str:
+    return f"""
+WITH {_BAR_LINES}, {_VALID_LOADS}, {_CANDIDATES}
+SELECT run_id, seq, symbol, date, open, high, low, close, volume, currency, ts_market, ts_ingest, source
+FROM cands WHERE mode = '{mode}'
+"""
+
+
+BACKFILL_WINDOW_SQL = _window_sql("backfill")
+INCREMENTAL_WINDOW_SQL = _window_sql("incremental")
+
+LOAD_COVERAGE_SQL = f"""
+WITH {_BAR_LINES}, {_VALID_LOADS}, {_CANDIDATES},
+delivered AS (SELECT DISTINCT run_id, symbol, date AS date_text FROM cands),
+hits AS (
+  SELECT g.run_id, count(*) AS n_expected, count(d.run_id) AS n_delivered
+  FROM grid g LEFT JOIN delivered d
+    ON d.run_id = g.run_id AND d.symbol = g.symbol AND d.date_text = strftime(g.date, '%Y-%m-%d')
+  GROUP BY g.run_id
+)
+SELECT l.run_id, coalesce(h.n_expected, 0)::BIGINT AS n_expected, coalesce(h.n_delivered, 0)::BIGINT AS n_delivered,
+       (coalesce(h.n_expected, 0) - coalesce(h.n_delivered, 0))::BIGINT AS n_missing
+FROM loads_v l LEFT JOIN hits h USING (run_id)
+WHERE l.valid
+"""
+
+ZONE_ROW_COUNTS_SQL = f"""
+WITH {_BAR_LINES}, {_VALID_LOADS}, {_CANDIDATES}, {_bar_gate('cands', 'cgate')},
+raw_counts AS (SELECT run_id, count(*) AS raw FROM bar_lines GROUP BY run_id),
+per_load AS (
+  SELECT l.run_id, coalesce(r.raw, 0) AS raw, coalesce(g.n_rows, 0) AS curated,
+         coalesce(g.message, 'No records to validate') = 'PASS' AS ok
+  FROM loads_v l LEFT JOIN cgate g USING (run_id) LEFT JOIN raw_counts r USING (run_id)
+  WHERE l.valid
+)
+SELECT run_id, zone, n_rows::BIGINT AS n_rows FROM (
+  SELECT run_id, 'raw' AS zone, raw AS n_rows FROM per_load
+  UNION ALL SELECT run_id, 'curated', curated FROM per_load
+  UNION ALL SELECT run_id, 'analytics', CASE WHEN ok THEN curated ELSE 0 END FROM per_load
+  UNION ALL SELECT run_id, 'quarantine', CASE WHEN ok THEN 0 ELSE curated END FROM per_load
+)
+"""
+
+_PUBLISHED_VERSIONS = f"""
+{_bar_gate('curated', 'rgate')},
+versions AS (
+  SELECT symbol, date, open, high, low, close, volume, currency, timezone('UTC', ts_market) AS ts_market,
+         timezone('UTC', ts_ingest) AS ts_ingest, source, run_id, -1 AS seq
+  FROM ohlc_published
+  UNION ALL
+  SELECT c.symbol, {_real_day('c.date')}, c.open, c.high, c.low, c.close, c.volume, c.currency,
+         {_iso_ts('c.ts_market')}, {_iso_ts('c.ts_ingest')}, c.source, c.run_id, c.seq
+  FROM curated c JOIN rgate g USING (run_id)
+  WHERE g.message = 'PASS' AND {_real_day('c.date')} IS NOT NULL
+),
+merged AS (
+  SELECT symbol, date, max(v).open AS open, max(v).high AS high, max(v).low AS low, max(v).close AS close,
+         max(v).volume AS volume, max(v).currency AS currency, max(v).ts_market AS ts_market,
+         max(v).ts_ingest AS ts_ingest, max(v).source AS source, max(v).run_id AS run_id
+  FROM (SELECT symbol, date, struct_pack(run_id := run_id, seq := seq, open := open, high := high, low := low,
+               close := close, volume := volume, currency := currency, ts_market := ts_market,
+               ts_ingest := ts_ingest, source := source) AS v FROM versions)
+  GROUP BY symbol, date
+)
+"""
+
+MERGE_DAILY_BARS_SQL = f"""
+WITH {_BAR_LINES}, {_PUBLISHED_VERSIONS}
+SELECT * FROM merged
+"""
+
+BAR_GAPS_SQL = f"""
+WITH {_BAR_LINES}, {_PUBLISHED_VERSIONS},
+span AS (SELECT symbol, min(date) AS lo, max(date) AS hi FROM merged GROUP BY symbol),
+days AS (
+  SELECT s.symbol, CAST(t AS DATE) AS date
+  FROM span s, generate_series(CAST(s.lo AS TIMESTAMP) + INTERVAL 1 DAY, CAST(s.hi AS TIMESTAMP) - INTERVAL 1 DAY,
+                               INTERVAL 1 DAY) g(t)
+  WHERE isodow(CAST(t AS DATE)) <= 5
+)
+SELECT d.symbol, d.date FROM days d ANTI JOIN merged m ON m.symbol = d.symbol AND m.date = d.date
+"""
+
+BAR_REVISIONS_SQL = f"""
+WITH {_BAR_LINES}, {_PUBLISHED_VERSIONS},
+agg AS (
+  SELECT symbol, date, count(DISTINCT (open, high, low, close, volume)) AS n_versions,
+         min(run_id) AS first_run_id, max(run_id) AS last_run_id,
+         min(struct_pack(r := run_id, s := -seq, c := close)).c AS first_close,
+         max(struct_pack(r := run_id, s := seq, c := close)).c AS last_close
+  FROM versions GROUP BY symbol, date
+)
+SELECT symbol, date, n_versions::BIGINT AS n_versions, first_run_id, last_run_id, first_close, last_close
+FROM agg WHERE n_versions > 1
+"""
+
+_TRUSTED = f"""
+{_PRICE_LINES}, {_PRICE_GATE_CTE},
+passing AS (SELECT n.* FROM norm n JOIN gate g USING (run_id) WHERE g.message = 'PASS')
+"""
+
+TICKS_TO_DAILY_BARS_SQL = f"""
+WITH {_TRUSTED},
+ev AS (SELECT symbol, price, run_id, seq, {_iso_ts('ts_market')} AS t FROM passing)
+SELECT symbol, CAST(t AS DATE) AS day,
+       min(struct_pack(t := t, r := run_id, s := seq, p := price)).p AS open, max(price) AS high, min(price) AS low,
+       max(struct_pack(t := t, r := run_id, s := seq, p := price)).p AS close, 0::BIGINT AS volume,
+       count(*)::BIGINT AS n_ticks
+FROM ev WHERE t IS NOT NULL GROUP BY symbol, CAST(t AS DATE)
+"""
+
+LATEST_PRICES_SQL = f"""
+WITH {_TRUSTED},
+cands AS (
+  SELECT symbol, price, currency, timezone('UTC', ts_market) AS ts_market, timezone('UTC', ts_ingest) AS ts_ingest,
+         source, run_id, seq FROM latest_snapshot
+  UNION ALL
+  SELECT symbol, TRY_CAST(price AS DECIMAL(38, 18)), currency, {_iso_ts('ts_market')}, {_iso_ts('ts_ingest')},
+         source, run_id, seq FROM passing
+)
+SELECT symbol, max(v).price AS price, max(v).currency AS currency, max(v).ts_market AS ts_market,
+       max(v).ts_ingest AS ts_ingest, max(v).source AS source, max(v).run_id AS run_id, max(v).seq::BIGINT AS seq
+FROM (SELECT symbol, struct_pack(run_id := run_id, seq := seq, price := price, currency := currency,
+             ts_market := ts_market, ts_ingest := ts_ingest, source := source) AS v FROM cands)
+GROUP BY symbol
+"""
+
+_QUOTES = """
+q AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS obj FROM quote_responses
+),
+qs AS (
+  SELECT *,
+    CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
+         WHEN obj IS NULL THEN 'malformed'
+         WHEN list_contains(json_keys(obj), 'Note') THEN 'throttled'
+         WHEN list_contains(json_keys(obj), 'Error Message') THEN 'provider_error'
+         WHEN coalesce(json_type(obj, '$."Global Quote"'), '') <> 'OBJECT'
+              OR len(json_keys(obj, '$."Global Quote"')) = 0 THEN 'empty'
+         WHEN coalesce(json_extract_string(obj, '$."Global Quote"."05. price"'), '') = '' THEN 'no_price'
+         ELSE 'ok' END AS status
+  FROM q
+)
+"""
+
+CLASSIFY_QUOTE_RESPONSES_SQL = f"""
+WITH {_QUOTES}
+SELECT request_id, run_id, seq, status FROM qs
+"""
+
+_QUOTE_PRICE = "json_extract_string(obj, '$.\"Global Quote\".\"05. price\"')"
+_QUOTE_DAY = "json_extract_string(obj, '$.\"Global Quote\".\"07. latest trading day\"')"
+
+EXTRACT_QUOTES_SQL = f"""
+WITH {_QUOTES}
+SELECT run_id, seq, upper({_strip('symbol')}) AS symbol, {_double(_QUOTE_PRICE)} AS price, 'USD' AS currency,
+       coalesce(nullif({_QUOTE_DAY}, '') || 'T00:00:00Z', ts_ingest) AS ts_market, ts_ingest, source
+FROM qs WHERE status = 'ok'
+"""
+
+RESPONSE_STATUS_COUNTS_SQL = f"""
+WITH {_QUOTES}
+SELECT date_trunc('hour', timezone('UTC', landed_at)) AS hour, status, count(*)::BIGINT AS n FROM qs GROUP BY 1, 2
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for the jobs whose result the SQL states."""
     return {
@@ -217,4 +536,20 @@ def reference_sql() -> dict[str, str]:
         "validate_load_requests": VALIDATE_LOAD_REQUESTS_SQL,
         "run_error_alarm": RUN_ERROR_ALARM_SQL,
         "run_throttle_alarm": RUN_THROTTLE_ALARM_SQL,
+        "ohlc_quality_gate": OHLC_QUALITY_GATE_SQL,
+        "curate_daily_prices": CURATE_DAILY_PRICES_SQL,
+        "normalize_prices": NORMALIZE_PRICES_SQL,
+        "symbol_day_grid": SYMBOL_DAY_GRID_SQL,
+        "backfill_window": BACKFILL_WINDOW_SQL,
+        "incremental_window": INCREMENTAL_WINDOW_SQL,
+        "load_coverage": LOAD_COVERAGE_SQL,
+        "zone_row_counts": ZONE_ROW_COUNTS_SQL,
+        "merge_daily_bars": MERGE_DAILY_BARS_SQL,
+        "bar_gaps": BAR_GAPS_SQL,
+        "bar_revisions": BAR_REVISIONS_SQL,
+        "ticks_to_daily_bars": TICKS_TO_DAILY_BARS_SQL,
+        "latest_prices": LATEST_PRICES_SQL,
+        "classify_quote_responses": CLASSIFY_QUOTE_RESPONSES_SQL,
+        "extract_quotes": EXTRACT_QUOTES_SQL,
+        "response_status_counts": RESPONSE_STATUS_COUNTS_SQL,
     }
