@@ -525,6 +525,309 @@ SELECT date_trunc('hour', timezone('UTC', landed_at)) AS hour, status, count(*):
 """
 
 
+def _price_gate(source: str, name: str) -> str:
+    """CTEs ending in ``name``: one price-gate verdict per run of the CTE ``source``."""
+    return _PRICE_GATE_CTE.replace("counts AS (", f"{name}_counts AS (").replace(
+        "FROM norm GROUP BY run_id", f"FROM {source} GROUP BY run_id"
+    ).replace("gate AS (", f"{name} AS (").replace("FROM counts", f"FROM {name}_counts")
+
+
+_NOW = "'2026-01-01T00:00:00.000000Z'"
+
+_QUOTE_SUMMARY = f"""
+{_QUOTES},
+qnorm AS (
+  SELECT run_id, seq, upper({_strip('symbol')}) AS symbol, {_double(_QUOTE_PRICE)} AS price, 'USD' AS currency,
+         coalesce(nullif(coalesce(nullif({_QUOTE_DAY}, '') || 'T00:00:00Z', ts_ingest), ''), {_NOW}) AS ts_market,
+         coalesce(nullif(ts_ingest, ''), {_NOW}) AS ts_ingest, coalesce(source, 'unknown') AS source
+  FROM qs WHERE status = 'ok'
+),
+{_price_gate('qnorm', 'qgate')},
+qruns AS (
+  SELECT run_id,
+         min(struct_pack(s := seq, st := status))
+           FILTER (WHERE status IN ('http_error', 'malformed', 'throttled', 'provider_error')) AS err
+  FROM qs GROUP BY run_id
+),
+summary AS (
+  SELECT r.run_id,
+         CASE WHEN r.err IS NOT NULL THEN 'ERROR'
+              WHEN coalesce(g.message, '') = 'PASS' THEN 'PASS' ELSE 'FAIL' END AS quality,
+         CASE WHEN r.err IS NOT NULL THEN 'error: ' || r.err.st
+              ELSE coalesce(g.message, 'No records to validate') END AS message,
+         CASE WHEN r.err IS NULL THEN 'raw/prices/prices_' || r.run_id || '.jsonl' END AS raw_key,
+         CASE WHEN r.err IS NULL THEN
+              (CASE WHEN g.message = 'PASS' THEN 'curated/prices/prices_' ELSE 'quarantine/streaming/prices_' END)
+              || r.run_id || '.jsonl' END AS output_key,
+         (CASE WHEN r.err IS NOT NULL THEN 0 ELSE coalesce(g.n_rows, 0) END)::BIGINT AS n_items
+  FROM qruns r LEFT JOIN qgate g USING (run_id)
+)
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH {_QUOTE_SUMMARY}
+SELECT run_id, quality, message, raw_key, output_key, n_items FROM summary
+"""
+
+_RUN_LOG = f"""
+{_QUOTE_SUMMARY}, {_PRICE_LINES}, {_PRICE_GATE_CTE}, {_BAR_LINES}, {_VALID_LOADS}, {_CANDIDATES},
+{_bar_gate('cands', 'cgate')},
+log AS (
+  SELECT 'quote_ingest' AS job, s.run_id, f.ts, lower(s.quality) AS outcome, s.message, s.n_items AS n_rows
+  FROM summary s JOIN (SELECT run_id, timezone('UTC', min(landed_at)) AS ts FROM quote_responses GROUP BY run_id) f
+    USING (run_id)
+  UNION ALL
+  SELECT 'event_ingest', g.run_id, f.ts, CASE WHEN g.message = 'PASS' THEN 'pass' ELSE 'fail' END, g.message, g.n_rows
+  FROM gate g JOIN (SELECT run_id, timezone('UTC', min(landed_at)) AS ts FROM price_events GROUP BY run_id) f
+    USING (run_id)
+  UNION ALL
+  SELECT 'daily_ohlc', l.run_id, timezone('UTC', b.requested_at),
+         CASE WHEN NOT l.valid THEN 'error' WHEN coalesce(c.message, '') = 'PASS' THEN 'pass' ELSE 'fail' END,
+         CASE WHEN NOT l.valid THEN l.error ELSE coalesce(c.message, 'No records to validate') END,
+         CASE WHEN NOT l.valid THEN 0 ELSE coalesce(c.n_rows, 0) END
+  FROM loads_v l JOIN bar_loads b USING (run_id) LEFT JOIN cgate c USING (run_id)
+  UNION ALL
+  SELECT job, NULL, timezone('UTC', requested_at), 'throttled', NULL, 0 FROM invocations WHERE status = 'throttled'
+),
+metrics AS (
+  SELECT job, run_id, ts, 'StorageRawWriteCount' AS metric, 1::BIGINT AS value FROM log
+  WHERE job IN ('quote_ingest', 'event_ingest') AND outcome IN ('pass', 'fail')
+  UNION ALL
+  SELECT job, run_id, ts, 'QualityFailCount', 1::BIGINT FROM log
+  WHERE job IN ('quote_ingest', 'event_ingest') AND outcome = 'fail'
+)
+"""
+
+RUN_LOG_SQL = f"""
+WITH {_RUN_LOG}
+SELECT job, run_id, ts, outcome, message, n_rows::BIGINT AS n_rows FROM log
+"""
+
+RUN_METRICS_SQL = f"""
+WITH {_RUN_LOG}
+SELECT job, run_id, ts, metric, value FROM metrics
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {_RUN_LOG}
+SELECT job, CAST(ts AS DATE) AS day, message, count(*)::BIGINT AS n_runs, sum(n_rows)::BIGINT AS n_rows
+FROM log WHERE outcome = 'fail' GROUP BY job, CAST(ts AS DATE), message
+"""
+
+
+def _grid(step: int) -> str:
+    return f"""
+periods AS (
+  SELECT timezone('UTC', t) AS window_start
+  FROM generate_series(TIMESTAMPTZ '2025-11-03 00:00:00+00', TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL {step} SECOND,
+                       INTERVAL {step} SECOND) s(t)
+)
+"""
+
+
+def _metric_alarm(metric: str, period: int, below_one: bool) -> str:
+    breach = "coalesce(s.value, 0) < 1" if below_one else "coalesce(s.value, 0) > 0"
+    return f"""
+WITH {_RUN_LOG}, {_grid(period)},
+sums AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(ts) / ({period} * 1000000)) AS BIGINT) * {period} * 1000000) AS window_start,
+         count(*) AS value
+  FROM metrics WHERE metric = '{metric}' GROUP BY 1
+)
+SELECT g.window_start, coalesce(s.value, 0)::BIGINT AS value, CASE WHEN {breach} THEN 'ALARM' ELSE 'OK' END AS state
+FROM periods g LEFT JOIN sums s USING (window_start)
+"""
+
+
+QUALITY_FAIL_ALARM_SQL = _metric_alarm("QualityFailCount", 300, False)
+RAW_FRESHNESS_ALARM_SQL = _metric_alarm("StorageRawWriteCount", 600, True)
+
+QUALITY_FAIL_ALARM_SLIDING_SQL = f"""
+WITH {_RUN_LOG}, {_grid(60)},
+fails AS (SELECT ts FROM metrics WHERE metric = 'QualityFailCount'),
+sums AS (
+  SELECT g.window_start, count(*) AS value
+  FROM periods g JOIN fails f ON f.ts >= g.window_start AND f.ts < g.window_start + INTERVAL 300 SECOND
+  GROUP BY g.window_start
+)
+SELECT g.window_start, coalesce(s.value, 0)::BIGINT AS value,
+       CASE WHEN coalesce(s.value, 0) > 0 THEN 'ALARM' ELSE 'OK' END AS state
+FROM periods g LEFT JOIN sums s USING (window_start)
+"""
+
+
+def _state_rows(sql: str, alarm: str) -> str:
+    body = sql.strip()
+    assert body.startswith("WITH")
+    return f"SELECT '{alarm}' AS alarm, window_start, state FROM ({body})"
+
+
+ALARM_TRANSITIONS_SQL = f"""
+WITH states AS (
+  {_state_rows(QUALITY_FAIL_ALARM_SQL, 'quality_fail_alarm')}
+  UNION ALL {_state_rows(RAW_FRESHNESS_ALARM_SQL, 'raw_freshness_alarm')}
+  UNION ALL {_state_rows(RUN_ERROR_ALARM_SQL, 'run_error_alarm')}
+  UNION ALL {_state_rows(RUN_THROTTLE_ALARM_SQL, 'run_throttle_alarm')}
+),
+ordered AS (
+  SELECT alarm, window_start, lag(state) OVER (PARTITION BY alarm ORDER BY window_start) AS from_state, state AS to_state
+  FROM states
+)
+SELECT alarm, window_start, from_state, to_state FROM ordered
+WHERE from_state IS NULL OR from_state <> to_state
+"""
+
+_PRICE_COLS = ("open", "high", "low", "close")
+
+
+def _long(source: str, dataset: str, rules: dict[str, str]) -> str:
+    parts = [
+        f"SELECT '{dataset}' AS dataset, run_id, '{col}' AS \"column\", count(*)::BIGINT AS n_rows, "
+        f"(count(*) FILTER (WHERE {cond}))::BIGINT AS n_violations FROM {source} GROUP BY run_id"
+        for col, cond in rules.items()
+    ]
+    return " UNION ALL ".join(parts)
+
+
+def _checked(body: str) -> str:
+    return f"SELECT *, n_violations = 0 AS success FROM ({body})"
+
+
+CHECK_NOT_NULL_SQL = f"""
+WITH {_PRICE_LINES}, {_BAR_LINES}
+{_checked(_long('norm', 'prices', {c: f'{c} IS NULL' for c in ('symbol', 'price', 'currency', 'ts_market', 'ts_ingest')})
+          + ' UNION ALL ' + _long('curated', 'bars', {c: f'{c} IS NULL' for c in ('symbol', 'date', *_PRICE_COLS)}))}
+"""
+
+CHECK_PRICE_RANGE_SQL = f"""
+WITH {_PRICE_LINES}, {_BAR_LINES}
+{_checked(_long('norm', 'prices', {'price': 'price <= 0'}) + ' UNION ALL '
+          + _long('curated', 'bars', {c: f'{c} <= 0' for c in _PRICE_COLS}))}
+"""
+
+CHECK_TIMESTAMPS_SQL = f"""
+WITH {_PRICE_LINES}, {_BAR_LINES}
+{_checked(_long('norm', 'prices', {c: f'NOT {_iso_ok(c)}' for c in ('ts_market', 'ts_ingest')}) + ' UNION ALL '
+          + _long('curated', 'bars', {'date': f"NOT {_iso_ok('date')}"}))}
+"""
+
+_PATTERN_BREAK = "symbol IS NOT NULL AND NOT regexp_full_match(symbol, '[A-Z.\\-]{1,10}')"
+
+CHECK_SYMBOL_PATTERN_SQL = f"""
+WITH {_PRICE_LINES}, {_BAR_LINES}
+SELECT dataset, run_id, n_rows, n_violations, n_violations = 0 AS success FROM (
+  SELECT 'prices' AS dataset, run_id, count(*)::BIGINT AS n_rows,
+         (count(*) FILTER (WHERE {_PATTERN_BREAK}))::BIGINT AS n_violations FROM norm GROUP BY run_id
+  UNION ALL
+  SELECT 'bars', run_id, count(*)::BIGINT, (count(*) FILTER (WHERE {_PATTERN_BREAK}))::BIGINT FROM curated GROUP BY run_id
+)
+"""
+
+
+def _bar_run_check(cond: str) -> str:
+    return f"""
+WITH {_BAR_LINES}
+SELECT run_id, count(*)::BIGINT AS n_rows, (count(*) FILTER (WHERE {cond}))::BIGINT AS n_violations,
+       count(*) FILTER (WHERE {cond}) = 0 AS success
+FROM curated GROUP BY run_id
+"""
+
+
+CHECK_NUMERIC_SQL = _bar_run_check("open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL")
+CHECK_OHLC_INVARIANTS_SQL = _bar_run_check(
+    "open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL "
+    "AND (low > high OR open < low OR open > high OR close < low OR close > high)"
+)
+
+CHECK_REQUIRED_COLUMNS_SQL = f"""
+WITH {_BAR_LINES},
+has AS (
+  SELECT run_id, {", ".join(f"coalesce(bool_or(NOT corrupt AND list_contains(keys, '{k}')), false) AS has_{k}" for k in _REQUIRED)}
+  FROM curated GROUP BY run_id
+)
+SELECT run_id, list_filter([{", ".join(f"CASE WHEN NOT has_{k} THEN '{k}' END" for k in _REQUIRED)}], lambda x: x IS NOT NULL)
+         AS missing,
+       {" AND ".join(f"has_{k}" for k in _REQUIRED)} AS success
+FROM has
+"""
+
+CHECK_NON_EMPTY_SQL = f"""
+WITH {_QUOTE_SUMMARY}, {_BAR_LINES}, {_VALID_LOADS}, {_CANDIDATES}, {_bar_gate('cands', 'cgate')},
+runs AS (
+  SELECT 'bars' AS dataset, l.run_id, coalesce(c.n_rows, 0) AS n_rows
+  FROM loads_v l LEFT JOIN cgate c USING (run_id) WHERE l.valid
+  UNION ALL
+  SELECT 'quotes', run_id, n_items FROM summary WHERE quality <> 'ERROR'
+)
+SELECT dataset, run_id, n_rows::BIGINT AS n_rows, (CASE WHEN n_rows = 0 THEN 1 ELSE 0 END)::BIGINT AS n_violations,
+       n_rows > 0 AS success
+FROM runs
+"""
+
+PRICE_VIOLATIONS_SQL = f"""
+WITH {_PRICE_LINES},
+v AS (
+  SELECT run_id, seq, list_filter([
+    CASE WHEN symbol IS NULL THEN 'symbol_null' END,
+    CASE WHEN {_PATTERN_BREAK} THEN 'symbol_pattern' END,
+    CASE WHEN price IS NULL THEN 'price_null' END,
+    CASE WHEN price IS NOT NULL AND price <= 0 THEN 'price_range' END,
+    CASE WHEN currency IS NULL THEN 'currency_null' END,
+    CASE WHEN currency IS NOT NULL AND currency <> 'USD' THEN 'currency_set' END,
+    CASE WHEN NOT {_iso_ok('ts_market')} THEN 'ts_market_unparseable' END,
+    CASE WHEN NOT {_iso_ok('ts_ingest')} THEN 'ts_ingest_unparseable' END], lambda x: x IS NOT NULL) AS violations
+  FROM norm
+)
+SELECT run_id, seq, violations FROM v WHERE len(violations) > 0
+"""
+
+_SERVED = LATEST_PRICES_SQL.strip()
+
+SYMBOL_STALENESS_SQL = f"""
+WITH served AS ({_SERVED})
+SELECT symbol, ts_ingest,
+       floor(epoch_us(TIMESTAMP '2026-01-01 00:00:00' - ts_ingest) / 1e6)::BIGINT AS age_seconds,
+       floor(epoch_us(TIMESTAMP '2026-01-01 00:00:00' - ts_ingest) / 1e6) > 86400 AS stale
+FROM served
+"""
+
+SERVE_DECIMAL_PRICES_SQL = f"""
+WITH served AS ({_SERVED})
+SELECT * FROM served WHERE symbol IN ('QVXR', 'ZENT.B', 'MOLK', 'NOPE')
+"""
+
+PRICE_AS_OF_SQL = LATEST_PRICES_SQL.replace(
+    "passing AS (SELECT n.* FROM norm n JOIN gate g USING (run_id) WHERE g.message = 'PASS')",
+    "passing AS (SELECT n.* FROM norm n JOIN gate g USING (run_id) WHERE g.message = 'PASS' AND n.run_id IN "
+    "(SELECT run_id FROM price_events GROUP BY run_id HAVING min(landed_at) <= TIMESTAMPTZ '2025-12-15 00:00:00+00'))",
+)
+assert PRICE_AS_OF_SQL != LATEST_PRICES_SQL
+
+LATEST_PRICE_HISTORY_SQL = f"""
+WITH {_TRUSTED},
+versions AS (
+  SELECT symbol, run_id, seq, CAST(price AS DOUBLE) AS price FROM latest_snapshot
+  UNION ALL SELECT symbol, run_id, seq, price FROM passing
+),
+o AS (
+  SELECT symbol, run_id, seq, price,
+         lead(run_id) OVER w AS next_run_id, lead(seq) OVER w AS next_seq
+  FROM versions WINDOW w AS (PARTITION BY symbol ORDER BY run_id, seq)
+)
+SELECT symbol, run_id, seq::BIGINT AS seq, price, next_run_id, next_seq::BIGINT AS next_seq, next_run_id IS NULL AS current
+FROM o
+"""
+
+RECONCILE_TICKS_WITH_BARS_SQL = f"""
+WITH {_BAR_LINES}, {_PUBLISHED_VERSIONS},
+ticks AS ({TICKS_TO_DAILY_BARS_SQL.strip()})
+SELECT t.symbol, t.day AS date, t.low AS tick_low, t.high AS tick_high, t.close AS tick_close,
+       m.low AS bar_low, m.high AS bar_high, m.close AS bar_close,
+       coalesce(t.low < m.low OR t.high > m.high, false) AS outside
+FROM ticks t JOIN merged m ON m.symbol = t.symbol AND m.date = t.day
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for the jobs whose result the SQL states."""
     return {
@@ -552,4 +855,26 @@ def reference_sql() -> dict[str, str]:
         "classify_quote_responses": CLASSIFY_QUOTE_RESPONSES_SQL,
         "extract_quotes": EXTRACT_QUOTES_SQL,
         "response_status_counts": RESPONSE_STATUS_COUNTS_SQL,
+        "run_summary": RUN_SUMMARY_SQL,
+        "run_log": RUN_LOG_SQL,
+        "run_metrics": RUN_METRICS_SQL,
+        "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+        "quality_fail_alarm": QUALITY_FAIL_ALARM_SQL,
+        "raw_freshness_alarm": RAW_FRESHNESS_ALARM_SQL,
+        "quality_fail_alarm_sliding": QUALITY_FAIL_ALARM_SLIDING_SQL,
+        "alarm_transitions": ALARM_TRANSITIONS_SQL,
+        "check_not_null": CHECK_NOT_NULL_SQL,
+        "check_price_range": CHECK_PRICE_RANGE_SQL,
+        "check_timestamps": CHECK_TIMESTAMPS_SQL,
+        "check_symbol_pattern": CHECK_SYMBOL_PATTERN_SQL,
+        "check_numeric": CHECK_NUMERIC_SQL,
+        "check_ohlc_invariants": CHECK_OHLC_INVARIANTS_SQL,
+        "check_required_columns": CHECK_REQUIRED_COLUMNS_SQL,
+        "check_non_empty": CHECK_NON_EMPTY_SQL,
+        "price_violations": PRICE_VIOLATIONS_SQL,
+        "symbol_staleness": SYMBOL_STALENESS_SQL,
+        "serve_decimal_prices": SERVE_DECIMAL_PRICES_SQL,
+        "price_as_of": PRICE_AS_OF_SQL,
+        "latest_price_history": LATEST_PRICE_HISTORY_SQL,
+        "reconcile_ticks_with_bars": RECONCILE_TICKS_WITH_BARS_SQL,
     }
