@@ -828,6 +828,74 @@ FROM ticks t JOIN merged m ON m.symbol = t.symbol AND m.date = t.day
 """
 
 
+OHLC_DAILY_SQL = f"""
+WITH {_BAR_LINES}
+SELECT run_id, seq, symbol, date, open, high, low, close, volume, currency, ts_market, ts_ingest, source FROM curated
+"""
+
+SORT_DAILY_PRICES_SQL = f"""
+WITH {_BAR_LINES}
+SELECT run_id, seq,
+       row_number() OVER (PARTITION BY run_id ORDER BY symbol ASC NULLS FIRST, date ASC NULLS FIRST, seq)::BIGINT AS pos
+FROM bar_scan
+"""
+
+ROUTE_PRICES_SQL = f"""
+WITH {_PRICE_LINES}, {_PRICE_GATE_CTE}
+SELECT n.run_id, n.seq, CASE WHEN g.message = 'PASS' THEN 'curated' ELSE 'quarantine' END AS zone,
+       n.symbol, n.price, n.currency, n.ts_market, n.ts_ingest, n.source
+FROM norm n JOIN gate g USING (run_id)
+"""
+
+ROUTE_OHLC_SQL = f"""
+WITH {_BAR_LINES}, {_bar_gate('curated', 'rgate')}
+SELECT c.run_id, c.seq, CASE WHEN g.message = 'PASS' THEN 'analytics' ELSE 'quarantine' END AS zone,
+       c.symbol, c.date, c.open, c.high, c.low, c.close, c.volume, c.currency, c.ts_market, c.ts_ingest, c.source
+FROM curated c JOIN rgate g USING (run_id)
+"""
+
+DAILY_OHLC_LOAD_SQL = (
+    f"WITH {_BAR_LINES}, {_VALID_LOADS}, {_CANDIDATES}, "
+    + _PUBLISHED_VERSIONS.replace("{_bar_gate('curated', 'rgate')}", "")
+    .replace(_bar_gate("curated", "rgate"), _bar_gate("cands", "rgate"))
+    .replace("FROM curated c JOIN rgate g USING (run_id)", "FROM cands c JOIN rgate g USING (run_id)")
+    + "SELECT * FROM merged"
+)
+
+_AUDIT_KEYS = ("symbol", "price", "currency", "ts_market", "ts_ingest", "source")
+
+
+def _audit_checks() -> str:
+    present = {k: f"list_contains(json_keys(obj), '{k}')" for k in _AUDIT_KEYS}
+    is_string = {k: f"coalesce(json_type(obj, '$.{k}') = 'VARCHAR', false)" for k in _AUDIT_KEYS}
+    price_number = (
+        "coalesce(json_type(obj, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        "AND (obj ->> '$.price') NOT IN ('NaN', 'Infinity', '-Infinity'), false)"
+    )
+    right = {**is_string, "price": price_number}
+    items = [f"CASE WHEN NOT {present[k]} THEN 'missing:{k}' END" for k in _AUDIT_KEYS]
+    items += [f"CASE WHEN {present[k]} AND NOT {right[k]} THEN 'type:{k}' END" for k in _AUDIT_KEYS]
+    items += [
+        f"CASE WHEN {is_string['symbol']} AND length(obj ->> '$.symbol') NOT BETWEEN 1 AND 10 THEN 'symbol_length' END",
+        f"CASE WHEN {is_string['currency']} AND length(obj ->> '$.currency') <> 3 THEN 'currency_length' END",
+        f"CASE WHEN {price_number} AND TRY_CAST(obj ->> '$.price' AS DOUBLE) <= 0 THEN 'price_range' END",
+    ]
+    return ",\n      ".join(items)
+
+
+AUDIT_PRICE_CONTRACT_SQL = f"""
+WITH {_PRICE_LINES},
+b AS (
+  SELECT run_id, seq,
+         CASE WHEN obj IS NULL THEN ['not_object']
+              ELSE list_filter([
+      {_audit_checks()}], lambda x: x IS NOT NULL) END AS breaches
+  FROM objs
+)
+SELECT run_id, seq, len(breaches) = 0 AS ok, breaches FROM b
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for the jobs whose result the SQL states."""
     return {
@@ -877,4 +945,11 @@ def reference_sql() -> dict[str, str]:
         "price_as_of": PRICE_AS_OF_SQL,
         "latest_price_history": LATEST_PRICE_HISTORY_SQL,
         "reconcile_ticks_with_bars": RECONCILE_TICKS_WITH_BARS_SQL,
+        "ohlc_daily": OHLC_DAILY_SQL,
+        "sort_daily_prices": SORT_DAILY_PRICES_SQL,
+        "route_prices": ROUTE_PRICES_SQL,
+        "batch_price_ingest": ROUTE_PRICES_SQL,
+        "route_ohlc": ROUTE_OHLC_SQL,
+        "daily_ohlc_load": DAILY_OHLC_LOAD_SQL,
+        "audit_price_contract": AUDIT_PRICE_CONTRACT_SQL,
     }
