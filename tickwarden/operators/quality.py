@@ -33,7 +33,7 @@ def _count(cond: Column) -> Column:
 # ----------------------------------------------------------------------------
 
 
-def price_rule_breaks(p: DataFrame | None = None) -> list[tuple[str, Column]]:
+def price_rule_breaks() -> list[tuple[str, Column]]:
     """The per-row rules of the price gate, in gate order, as (name, breaks) pairs.
 
     Pattern, range and set rules skip nulls; the null rules catch those.

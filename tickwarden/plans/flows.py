@@ -140,11 +140,6 @@ class BarFlow:
     def merged(self) -> DataFrame:
         return bars.merge_daily_bars(self.versions)
 
-    def load_versions(self) -> DataFrame:
-        """Versions from the load job: published rows plus passing loads' candidates."""
-        passing = serving.passing_rows(self.candidates.drop("mode"), self.candidate_verdicts)
-        return bars.bar_versions(self.published, passing)
-
 
 class QuoteFlow:
     """Polled quote responses: classify, extract, normalise and gate per poller run."""
