@@ -110,3 +110,9 @@ def load_coverage(loads: DataFrame, grid: DataFrame, candidates: DataFrame) -> D
         F.col("n_delivered").cast("bigint").alias("n_delivered"),
         (F.col("n_expected") - F.col("n_delivered")).cast("bigint").alias("n_missing"),
     )
+
+
+def trading_calendar(ranges: DataFrame) -> DataFrame:
+    """The Monday-to-Friday dates of each inclusive (start, end) range; holidays count as
+    trading days and a range with start after end gives no dates."""
+    return ranges.select("*", F.explode(weekdays_between(F.col("start"), F.col("end"))).alias("date"))

@@ -94,3 +94,24 @@ def scan_bar_zone(daily_bars_raw: DataFrame) -> DataFrame:
 def raw_price_lines(price_events: DataFrame) -> DataFrame:
     """Distinct landed price lines with their payload text, for re-landing and contract audits."""
     return distinct_lines(price_events.select("run_id", "seq", "payload", "landed_at"))
+
+
+def scan_zone(spark, path: str, schema: str, run_id_from_file: bool = False) -> DataFrame:
+    """Read every JSON-lines file under a zone folder with a fixed schema.
+
+    Lines that do not parse are kept with their text in ``_corrupt_record``
+    instead of failing the read. With ``run_id_from_file`` a missing run_id is
+    taken from a ``<dataset>_<run_id>.jsonl`` file name, so files written one per
+    run can be replayed.
+    """
+    df = (
+        spark.read.schema(f"{schema}, _corrupt_record string")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("recursiveFileLookup", "true")
+        .json(path)
+    )
+    if run_id_from_file:
+        from_name = F.regexp_extract(F.col("_metadata.file_name"), r"^[^_]+_(.+)\.jsonl$", 1)
+        df = df.withColumn("run_id", F.coalesce(F.col("run_id"), F.nullif(from_name, F.lit(""))))
+    return df

@@ -38,7 +38,7 @@ def _with_quote(responses: DataFrame) -> DataFrame:
     )
 
 
-def _status(df: DataFrame) -> Column:
+def _status() -> Column:
     obj, qtype, quote = F.col("_obj"), F.col("_qtype"), F.col("_quote")
     price = quote[_PRICE]
     return (
@@ -55,7 +55,7 @@ def _status(df: DataFrame) -> Column:
 def classify_quote_responses(quote_responses: DataFrame) -> DataFrame:
     """Each response with its outcome: request_id, run_id, seq, status."""
     df = _with_quote(quote_responses.select("request_id", "run_id", "seq", "http_status", "body"))
-    return df.select("request_id", "run_id", "seq", _status(df).alias("status"))
+    return df.select("request_id", "run_id", "seq", _status().alias("status"))
 
 
 def classified_with_quote(quote_responses: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def classified_with_quote(quote_responses: DataFrame) -> DataFrame:
         "run_id",
         "seq",
         "landed_at",
-        _status(df).alias("status"),
+        _status().alias("status"),
         clean_upper(F.col("symbol")).alias("symbol"),
         to_finite_double(F.col("_quote")[_PRICE]).alias("price"),
         F.lit("USD").alias("currency"),
