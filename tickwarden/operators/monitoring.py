@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tickwarden.sources.quotes import ERROR_STATUSES
 
-RUN_LOG_SCHEMA = "job string, run_id string, ts timestamp, outcome string, message string, n_rows bigint"
 RAW_WRITE = "StorageRawWriteCount"
 QUALITY_FAIL = "QualityFailCount"
 

@@ -21,7 +21,6 @@ PRICE_NOT_NULL = ("symbol", "price", "currency", "ts_market", "ts_ingest")
 BAR_NOT_NULL = ("symbol", "date", "open", "high", "low", "close")
 ALLOWED_CURRENCIES = ("USD",)
 
-VERDICT_SCHEMA = "run_id string, n_rows bigint, ok boolean, message string"
 
 
 def _count(cond: Column) -> Column:
