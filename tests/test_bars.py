@@ -169,3 +169,17 @@ def test_forecast_matches_pandas(spark):
     assert r.predicted_close == pytest.approx(closes[-1] * np.exp(rets.mean()))
     assert r.next_date == dt.date(2026, 2, 23)
     assert r.n_returns == 5
+
+
+def test_backtest_holds_out_last_bar(spark):
+    import numpy as np
+
+    closes = [100.0, 101.0, 99.0, 102.0, 104.0, 103.0, 110.0]
+    days = [dt.date(2026, 2, 2) + dt.timedelta(days=i) for i in range(7)]
+    df = spark.createDataFrame([("A", d, c) for d, c in zip(days, closes)], "symbol string, date date, close double")
+    r = bars.forecast_backtest(df, lookback=20).collect()[0]
+    rets = np.diff(np.log(closes[:-1]))
+    predicted = closes[-2] * np.exp(rets.mean())
+    assert r.held_date == days[-1] and r.actual_close == 110.0
+    assert r.predicted_close == pytest.approx(predicted)
+    assert r.abs_pct_error == pytest.approx(abs(predicted - 110.0) / 110.0)

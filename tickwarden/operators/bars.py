@@ -185,3 +185,29 @@ def combine_daily_bars(partials: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("volume"),
         F.sum("n_ticks").cast("bigint").alias("n_ticks"),
     )
+
+
+def forecast_backtest(published: DataFrame, lookback: int = 20) -> DataFrame:
+    """Held-out check of ``forecast_next_close``: per symbol, hide its last bar, forecast it
+    from the bars before, and report the prediction, the actual close and the error.
+
+    Symbols need at least two earlier bars (one return). The latest-bar pick is a
+    ``max_by`` aggregation and the history a semi-anti split on (symbol, date).
+    """
+    last = published.groupBy("symbol").agg(F.max("date").alias("held_date"), F.max_by("close", "date").alias("actual_close"))
+    history = published.join(
+        last.select("symbol", F.col("held_date").alias("date")), ["symbol", "date"], "left_anti"
+    )
+    fc = forecast_next_close(history, lookback).filter(F.col("n_returns") >= 1)
+    out = fc.join(last, "symbol")
+    err = F.col("predicted_close") - F.col("actual_close")
+    return out.select(
+        "symbol",
+        "held_date",
+        "actual_close",
+        "predicted_close",
+        err.alias("error"),
+        (F.abs(err) / F.col("actual_close")).alias("abs_pct_error"),
+        ((F.col("actual_close") >= F.col("lower_close")) & (F.col("actual_close") <= F.col("upper_close"))).alias("inside_band"),
+        "n_returns",
+    )

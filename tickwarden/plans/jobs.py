@@ -327,6 +327,19 @@ def forecast_next_close(spark: SparkSession, root: str) -> DataFrame:
     return bars.forecast_next_close(BarFlow(spark, root).merged)
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the next-close forecast on each symbol's last published bar."""
+    return bars.forecast_backtest(BarFlow(spark, root).merged)
+
+
+def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The weekday calendar (holidays included) of each valid bar load's window."""
+    loads = BarFlow(spark, root).valid_loads.select(
+        "run_id", F.col("window_start").alias("start"), F.col("window_end").alias("end")
+    )
+    return calendar.trading_calendar(loads).select("run_id", "date")
+
+
 def daily_ohlc_load(spark: SparkSession, root: str) -> DataFrame:
     """The daily-bar job for every load request.
 

@@ -896,6 +896,14 @@ SELECT run_id, seq, len(breaches) = 0 AS ok, breaches FROM b
 """
 
 
+TRADING_CALENDAR_SQL = f"""
+WITH loads_v AS ({VALIDATE_LOAD_REQUESTS_SQL.strip()})
+SELECT l.run_id, CAST(t AS DATE) AS date
+FROM loads_v l, generate_series(CAST(l.window_start AS TIMESTAMP), CAST(l.window_end AS TIMESTAMP), INTERVAL 1 DAY) g(t)
+WHERE l.valid AND isodow(CAST(t AS DATE)) <= 5
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for the jobs whose result the SQL states."""
     return {
@@ -952,4 +960,5 @@ def reference_sql() -> dict[str, str]:
         "route_ohlc": ROUTE_OHLC_SQL,
         "daily_ohlc_load": DAILY_OHLC_LOAD_SQL,
         "audit_price_contract": AUDIT_PRICE_CONTRACT_SQL,
+        "trading_calendar": TRADING_CALENDAR_SQL,
     }
