@@ -22,12 +22,18 @@ from tickwarden.sources.tables import read_table
 
 
 class PriceFlow:
-    """Pushed price events: scan, normalise, gate, route and serve."""
+    """Pushed price events: scan, normalise, gate, route and serve.
 
-    def __init__(self, spark: SparkSession, root: str, now: str = DEFAULT_NOW):
+    ``landed`` replaces the price_events table, for replays of a raw zone and
+    for the micro-batches of a stream.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, now: str = DEFAULT_NOW, landed: DataFrame | None = None):
         self.spark = configure(spark)
         self.root = root
         self.now = now
+        if landed is not None:
+            self.landed = landed
 
     @cached_property
     def landed(self) -> DataFrame:
@@ -142,12 +148,17 @@ class BarFlow:
 
 
 class QuoteFlow:
-    """Polled quote responses: classify, extract, normalise and gate per poller run."""
+    """Polled quote responses: classify, extract, normalise and gate per poller run.
+
+    ``responses`` replaces the quote_responses table, for stream micro-batches.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, now: str = DEFAULT_NOW):
+    def __init__(self, spark: SparkSession, root: str, now: str = DEFAULT_NOW, responses: DataFrame | None = None):
         self.spark = configure(spark)
         self.root = root
         self.now = now
+        if responses is not None:
+            self.responses = responses
 
     @cached_property
     def responses(self) -> DataFrame:

@@ -179,8 +179,7 @@ def batch_price_ingest(spark: SparkSession, root: str) -> DataFrame:
     raw = zones.read_zone(
         spark, f"{out}/raw/prices", "json", "run_id string, seq bigint, landed_at timestamp, payload string"
     )
-    replay = PriceFlow(spark, root)
-    replay.landed = raw
+    replay = PriceFlow(spark, root, landed=raw)
     zones.write_table(replay.verdicts, f"{out}/verdicts/prices")
     verdicts = spark.read.parquet(f"{out}/verdicts/prices")
     routed = serving.route(replay.normalized, verdicts, "curated", "quarantine").select(*ROUTED_PRICE_COLUMNS)
@@ -270,12 +269,14 @@ def load_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _zone_counts(BarFlow(spark, root))
+    b = BarFlow(spark, root)
+    return _zone_counts(b.scanned, b.valid_loads, b.candidate_verdicts)
 
 
-def _zone_counts(b: BarFlow) -> DataFrame:
-    raw = b.scanned.groupBy("run_id").agg(F.count(F.lit(1)).alias("raw"))
-    v = b.valid_loads.select("run_id").join(raw, "run_id", "left").join(b.candidate_verdicts, "run_id", "left")
+def _zone_counts(scanned: DataFrame, loads: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Rows per valid load in the raw, curated, analytics and quarantine zones."""
+    raw = scanned.groupBy("run_id").agg(F.count(F.lit(1)).alias("raw"))
+    v = loads.select("run_id").join(raw, "run_id", "left").join(verdicts, "run_id", "left")
     n = F.coalesce(F.col("n_rows"), F.lit(0))
     counts = v.select(
         "run_id",
@@ -371,17 +372,11 @@ def daily_ohlc_load(spark: SparkSession, root: str) -> DataFrame:
     result = _write_published(spark, merged, f"{out}/analytics/ohlc_daily")
     run_log = monitoring.load_run_log(b.validated, verdicts)
     zones.write_table(run_log, f"{out}/logs/run_log")
-    zones.write_table(_zone_counts_from(b, verdicts), f"{out}/logs/zone_row_counts")
+    zones.write_table(_zone_counts(b.scanned, loads, verdicts), f"{out}/logs/zone_row_counts")
     loads.unpersist()
     return result
 
 
-def _zone_counts_from(b: BarFlow, verdicts: DataFrame) -> DataFrame:
-    b2 = BarFlow(b.spark, b.root)
-    b2.candidate_verdicts = verdicts
-    return _zone_counts(b2)
-
-
 def ohlc_sql_table(spark: SparkSession, root: str) -> DataFrame:
     """Register the merged published bars for SQL, run the analysts' monthly report on it,
     save the result as Parquet and CSV, and return it read back."""
