@@ -183,3 +183,24 @@ def test_backtest_holds_out_last_bar(spark):
     assert r.held_date == days[-1] and r.actual_close == 110.0
     assert r.predicted_close == pytest.approx(predicted)
     assert r.abs_pct_error == pytest.approx(abs(predicted - 110.0) / 110.0)
+
+
+def test_sort_positions_across_ranges(spark):
+    from tickwarden.operators.normalize import sort_daily_prices
+
+    # Made-up raw lines: one large run spread over many ranges, odd symbols and null keys included.
+    rows = []
+    for seq in range(300):
+        sym = None if seq % 37 == 0 else ("abc" if seq % 5 == 0 else f"S{seq % 11:02d}")
+        date = None if seq % 41 == 0 else f"2026-02-{(seq * 7) % 28 + 1:02d}"
+        rows.append(("big", seq, sym, date))
+    rows += [("small", 0, "B", "2026-01-01"), ("small", 1, "A", "2026-01-02"), ("small", 2, "A", "2026-01-01")]
+    df = spark.createDataFrame(rows, "run_id string, seq bigint, symbol string, date string")
+    got = {(r.run_id, r.seq): r.pos for r in sort_daily_prices(df, partitions=7).collect()}
+
+    def key(r):
+        return (r[2] is not None, r[2] or "", r[3] is not None, r[3] or "", r[1])
+
+    for run in ("big", "small"):
+        ordered = sorted((r for r in rows if r[0] == run), key=key)
+        assert [got[(run, r[1])] for r in ordered] == list(range(1, len(ordered) + 1))

@@ -33,15 +33,10 @@ BAR_FIELDS = (
 def distinct_lines(landed: DataFrame) -> DataFrame:
     """One row per (run_id, seq): the greatest payload and the earliest landed_at.
 
-    Copies are rare, so a map-side partial aggregation would sort every row
-    before the shuffle and remove almost nothing; the lines are shuffled on
-    (run_id, seq) first and aggregated once, in parallel, after the exchange.
+    The aggregation is partial on the map side, so even a line copied a great
+    many times collapses to one row per map task before the shuffle.
     """
-    return (
-        landed.repartition("run_id", "seq")
-        .groupBy("run_id", "seq")
-        .agg(F.max("payload").alias("payload"), F.min("landed_at").alias("landed_at"))
-    )
+    return landed.groupBy("run_id", "seq").agg(F.max("payload").alias("payload"), F.min("landed_at").alias("landed_at"))
 
 
 def _parsed(landed: DataFrame) -> DataFrame:
@@ -52,10 +47,8 @@ def _parsed(landed: DataFrame) -> DataFrame:
     rewritten by the optimizer to re-parse the JSON for every field it names.
     """
     best = F.max("payload")
-    return (
-        landed.repartition("run_id", "seq")
-        .groupBy("run_id", "seq")
-        .agg(best.alias("payload"), F.min("landed_at").alias("landed_at"), parse_object(best).alias("_obj"))
+    return landed.groupBy("run_id", "seq").agg(
+        best.alias("payload"), F.min("landed_at").alias("landed_at"), parse_object(best).alias("_obj")
     )
 
 
