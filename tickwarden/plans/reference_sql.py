@@ -904,6 +904,21 @@ WHERE l.valid AND isodow(CAST(t AS DATE)) <= 5
 """
 
 
+WRITE_ZONE_SQL = """
+WITH lines AS (SELECT run_id, seq, max(payload) AS payload FROM price_events GROUP BY run_id, seq)
+SELECT 'raw/prices/prices_' || run_id || '.jsonl' AS path,
+       (row_number() OVER (PARTITION BY run_id ORDER BY seq) - 1)::BIGINT AS line_no, payload AS line
+FROM lines
+"""
+
+OHLC_SQL_TABLE_SQL = f"""
+WITH {_BAR_LINES}, {_PUBLISHED_VERSIONS}
+SELECT symbol, strftime(date, '%Y-%m') AS month, count(*)::BIGINT AS n_days, arg_min(open, date) AS open,
+       max(high) AS high, min(low) AS low, arg_max(close, date) AS close, sum(volume)::BIGINT AS volume
+FROM merged GROUP BY symbol, strftime(date, '%Y-%m')
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for the jobs whose result the SQL states."""
     return {
@@ -961,4 +976,6 @@ def reference_sql() -> dict[str, str]:
         "daily_ohlc_load": DAILY_OHLC_LOAD_SQL,
         "audit_price_contract": AUDIT_PRICE_CONTRACT_SQL,
         "trading_calendar": TRADING_CALENDAR_SQL,
+        "write_zone": WRITE_ZONE_SQL,
+        "ohlc_sql_table": OHLC_SQL_TABLE_SQL,
     }
