@@ -34,8 +34,15 @@ def route(rows: DataFrame, verdicts: DataFrame, pass_zone: str, fail_zone: str)
 
 
 def passing_rows(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of runs whose verdict is ok (a semi join on run_id)."""
-    return rows.join(verdicts.filter("ok").select("run_id"), "run_id", "left_semi")
+    """Rows of runs whose verdict is ok.
+
+    The verdict table has one row per run, so an inner join on run_id keeps each
+    row at most once. It is written as an inner join rather than a semi join
+    because Spark pushes semi joins below aggregations; here that would
+    separate the branch from the gate's own scan and dedup shuffle, which are
+    otherwise computed once and reused by both.
+    """
+    return rows.join(verdicts.filter("ok").select("run_id"), "run_id", "inner")
 
 
 def latest_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -92,7 +99,8 @@ def price_as_of(snapshot: DataFrame, passing_events: DataFrame, first_landed: Da
     ``first_landed`` has one row per run: run_id, first_landed.
     """
     landed = first_landed.filter(F.col("first_landed") <= F.to_timestamp(F.lit(at))).select("run_id")
-    return upsert_latest(snapshot, passing_events.join(landed, "run_id", "left_semi"))
+    # One row per run: an inner join keeps each event at most once (see passing_rows).
+    return upsert_latest(snapshot, passing_events.join(landed, "run_id", "inner"))
 
 
 def symbol_staleness(served: DataFrame, now: str, max_age_seconds: int) -> DataFrame:

@@ -37,7 +37,10 @@ class PriceFlow:
 
     @cached_property
     def landed(self) -> DataFrame:
-        return read_table(self.spark, self.root, "price_events")
+        # run_id is never null in landed tables. Stating it once here keeps every branch
+        # that reads the table identical, so Spark reuses one scan and dedup shuffle
+        # instead of inferring the filter on some join sides only.
+        return read_table(self.spark, self.root, "price_events").filter(F.col("run_id").isNotNull())
 
     @cached_property
     def scanned(self) -> DataFrame:
@@ -86,7 +89,7 @@ class BarFlow:
 
     @cached_property
     def landed(self) -> DataFrame:
-        return read_table(self.spark, self.root, "daily_bars_raw")
+        return read_table(self.spark, self.root, "daily_bars_raw").filter(F.col("run_id").isNotNull())
 
     @cached_property
     def loads(self) -> DataFrame:
