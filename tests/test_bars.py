@@ -71,6 +71,7 @@ def test_nan_price_is_non_numeric(spark):
 
 
 def test_required_fields_present_in_any_line(spark):
+    # Made-up runs; "{truncated" and "[]" are deliberately corrupted lines.
     runs = {"one": [bar(high=..., low=...), bar(high=None)], "none": [bar(high=..., low=...), "{truncated"], "bad": ["[]"]}
     curated = curate_daily_prices(scan_bar_zone(landed(spark, runs)), keep_keys=True)
     got = {r.run_id: r.missing for r in quality.check_required_columns(curated).collect()}

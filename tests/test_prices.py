@@ -76,6 +76,7 @@ def test_nan_and_infinity_tokens_fail_one_rule(spark):
 
 
 def test_corrupt_lines_count_and_fail(spark):
+    # Deliberately corrupted lines made up for the test: truncated, empty and an array.
     got = verdicts(spark, {"r": [line(), '{"symbol": "AAPL", "price": 1', "", "[1, 2]"]})
     assert got["r"] == "FAIL: 2 expectations failed"  # symbol null and price null
 
@@ -89,6 +90,7 @@ def test_empty_run_has_no_records(spark):
 
 
 def test_scan_keeps_text_and_price_type(spark):
+    # Made-up lines, the last one deliberately not a JSON object.
     lines = [line(price="190.12"), line(price=4.11917e2), line(symbol="café"), '{"price": null}', "[1]"]
     rows = {r.seq: r for r in scan_price_zone(landed(spark, {"r": lines})).collect()}
     assert rows[0].price == "190.12" and rows[0].price_is_text is True
