@@ -21,17 +21,25 @@ RAW_WRITE = "StorageRawWriteCount"
 QUALITY_FAIL = "QualityFailCount"
 
 
-def run_summary(classified: DataFrame, verdicts: DataFrame) -> DataFrame:
+def run_errors(classified: DataFrame) -> DataFrame:
+    """One row per poller run: ``_err`` is (seq, status) of its lowest-seq error response, or null.
+
+    One aggregation (partial on the map side) from which the error runs, the
+    gated runs and the run summary are all derived.
+    """
+    is_err = F.col("status").isin(*ERROR_STATUSES)
+    return classified.groupBy("run_id").agg(F.min(F.when(is_err, F.struct("seq", "status"))).alias("_err"))
+
+
+def run_summary(errors: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per quote poller run: quality, message, output keys and item count.
 
-    ``classified`` has run_id, seq and status for every response; ``verdicts``
-    is the price gate over the extracted events of every non-error run (runs
+    ``errors`` is ``run_errors`` of the classified responses; ``verdicts`` is
+    the price gate over the extracted events of every non-error run (runs
     without events included). A run with any error response reports the status
     of its lowest-seq such response.
     """
-    is_err = F.col("status").isin(*ERROR_STATUSES)
-    runs = classified.groupBy("run_id").agg(F.min(F.when(is_err, F.struct("seq", "status"))).alias("_err"))
-    df = runs.join(verdicts, "run_id", "left")
+    df = errors.join(verdicts, "run_id", "left")
     err = F.col("_err").isNotNull()
     quality = F.when(err, "ERROR").when(F.col("ok"), "PASS").otherwise("FAIL")
     message = F.when(err, F.concat(F.lit("error: "), F.col("_err.status"))).otherwise(F.col("message"))

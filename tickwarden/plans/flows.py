@@ -165,20 +165,24 @@ class QuoteFlow:
 
     @cached_property
     def responses(self) -> DataFrame:
-        return read_table(self.spark, self.root, "quote_responses")
+        return read_table(self.spark, self.root, "quote_responses").filter(F.col("run_id").isNotNull())
 
     @cached_property
     def classified(self) -> DataFrame:
         return quotes.classified_with_quote(self.responses)
 
+    @cached_property
+    def run_errors(self) -> DataFrame:
+        return monitoring.run_errors(self.classified.select("run_id", "seq", "status"))
+
     @cached_property
     def error_runs(self) -> DataFrame:
-        return self.classified.filter(F.col("status").isin(*quotes.ERROR_STATUSES)).select("run_id").distinct()
+        return self.run_errors.filter(F.col("_err").isNotNull()).select("run_id")
 
     @cached_property
     def gated_runs(self) -> DataFrame:
         """Runs with no error response; they go through the price gate."""
-        return self.classified.select("run_id").distinct().join(self.error_runs, "run_id", "left_anti")
+        return self.run_errors.filter(F.col("_err").isNull()).select("run_id")
 
     @cached_property
     def extracted(self) -> DataFrame:
@@ -187,7 +191,8 @@ class QuoteFlow:
     @cached_property
     def events(self) -> DataFrame:
         """Normalised events of the gated runs."""
-        return normalize_prices(self.extracted.join(self.gated_runs, "run_id", "left_semi"), self.now)
+        # gated_runs has one row per run, so the inner join keeps each quote once.
+        return normalize_prices(self.extracted.join(self.gated_runs, "run_id", "inner"), self.now)
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -195,7 +200,7 @@ class QuoteFlow:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return monitoring.run_summary(self.classified.select("run_id", "seq", "status"), self.verdicts)
+        return monitoring.run_summary(self.run_errors, self.verdicts)
 
     @cached_property
     def first_landed(self) -> DataFrame:
