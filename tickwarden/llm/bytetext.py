@@ -17,9 +17,10 @@ BLOCK_BYTES = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
-#: One random 64-bit value for each byte; capital letters share that of their small letter.
-_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
-_CODES[65:91] = _CODES[97:123]
+#: One random 64-bit value for each byte, and the same with capital letters sharing that of their small letter.
+EXACT = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
+CASELESS = EXACT.copy()
+CASELESS[65:91] = EXACT[97:123]
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -75,15 +76,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.outer(np.multiply.accumulate(high), np.multiply.accumulate(low)).ravel()[:n]
 
 
-def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def prefix_hashes(data: np.ndarray, codes: np.ndarray = CASELESS) -> tuple[np.ndarray, np.ndarray]:
     """Running sums from which span_hashes() takes the hash of any span, and the powers it needs."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.add.accumulate(_CODES[data] * _powers(_BASE, len(data)), out=sums[1:])
+    np.add.accumulate(codes[data] * _powers(_BASE, len(data)), out=sums[1:])
     return sums, _powers(_INVERSE, len(data) + 1)
 
 
 def span_hashes(hashed: tuple[np.ndarray, np.ndarray], first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, letter case of A-Z aside."""
+    """A 64-bit hash of the bytes of each span."""
     sums, powers = hashed
     return mix((sums[end] - sums[first]) * powers[first] + (end - first).astype(np.uint64))
 
