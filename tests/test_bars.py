@@ -165,31 +165,38 @@ def test_forecast_matches_pandas(spark):
     closes = [100, 101, 99, 102, 104, 103]
     days = [dt.date(2026, 2, 16) + dt.timedelta(days=i) for i in range(6)]
     df = spark.createDataFrame([("A", d, float(c)) for d, c in zip(days, closes)], "symbol string, date date, close double")
-    r = bars.forecast_next_close(df, lookback=20).collect()[0]
-    rets = np.diff(np.log(closes))
-    assert r.predicted_close == pytest.approx(closes[-1] * np.exp(rets.mean()))
+    r = bars.forecast_next_close(df, half_life=2).collect()[0]
+    drift = np.average(np.diff(np.log(closes)), weights=0.5 ** (np.arange(5)[::-1] / 2))
+    assert r.predicted_close == pytest.approx(closes[-1] * np.exp(drift))
     assert r.next_date == dt.date(2026, 2, 23)
     assert r.n_returns == 5
 
 
+def test_forecast_uses_the_whole_history(spark):
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(120)]
+    frame = lambda first: spark.createDataFrame([("A", d, first if i == 0 else 100.0 + i % 3) for i, d in enumerate(days)], "symbol string, date date, close double")
+    a, b = (bars.forecast_next_close(frame(first)).first() for first in (100.0, 150.0))
+    assert a.n_returns == b.n_returns == 119 and a.predicted_close > b.predicted_close
+
+
 def test_backtest_holds_out_last_bar(spark):
     import numpy as np
 
     closes = [100.0, 101.0, 99.0, 102.0, 104.0, 103.0, 110.0]
     days = [dt.date(2026, 2, 2) + dt.timedelta(days=i) for i in range(7)]
     df = spark.createDataFrame([("A", d, c) for d, c in zip(days, closes)], "symbol string, date date, close double")
-    r = bars.forecast_backtest(df, lookback=20).collect()[0]
-    rets = np.diff(np.log(closes[:-1]))
-    predicted = closes[-2] * np.exp(rets.mean())
+    r = bars.forecast_backtest(df).collect()[0]
+    drift = np.average(np.diff(np.log(closes[:-1])), weights=0.5 ** (np.arange(5)[::-1] / 20))
+    predicted = closes[-2] * np.exp(drift)
     assert r.held_date == days[-1] and r.actual_close == 110.0
     assert r.predicted_close == pytest.approx(predicted)
     assert r.abs_pct_error == pytest.approx(abs(predicted - 110.0) / 110.0)
 
 
-def test_sort_positions_across_ranges(spark):
+def test_sort_positions(spark):
     from tickwarden.operators.normalize import sort_daily_prices
 
-    # Made-up raw lines: one large run spread over many ranges, odd symbols and null keys included.
+    # Made-up raw lines: one large run, odd symbols and null keys included.
     rows = []
     for seq in range(300):
         sym = None if seq % 37 == 0 else ("abc" if seq % 5 == 0 else f"S{seq % 11:02d}")
@@ -197,7 +204,7 @@ def test_sort_positions_across_ranges(spark):
         rows.append(("big", seq, sym, date))
     rows += [("small", 0, "B", "2026-01-01"), ("small", 1, "A", "2026-01-02"), ("small", 2, "A", "2026-01-01")]
     df = spark.createDataFrame(rows, "run_id string, seq bigint, symbol string, date string")
-    got = {(r.run_id, r.seq): r.pos for r in sort_daily_prices(df, partitions=7).collect()}
+    got = {(r.run_id, r.seq): r.pos for r in sort_daily_prices(df).collect()}
 
     def key(r):
         return (r[2] is not None, r[2] or "", r[3] is not None, r[3] or "", r[1])

@@ -116,29 +116,28 @@ def next_weekday(d: F.Column) -> F.Column:
     return F.when(wd == 4, F.date_add(d, 3)).when(wd == 5, F.date_add(d, 2)).otherwise(F.date_add(d, 1))
 
 
-def forecast_next_close(published: DataFrame, lookback: int = 20) -> DataFrame:
-    """Next trading-day close per symbol from a drift model on recent daily log returns.
+def forecast_next_close(published: DataFrame, half_life: float = 20.0) -> DataFrame:
+    """Next trading-day close per symbol from a drift model on all its daily log returns.
 
-    Over the last ``lookback`` returns of each symbol the mean log return is the
-    drift and their standard deviation the daily volatility; the prediction is
-    last_close * exp(drift) with a band of +-1.96 volatilities. One symbol's
-    bars are one row per trading day, so its window is bounded by the calendar.
+    A return weighs half as much as one ``half_life`` days later. The weighted mean is the drift and
+    the weighted standard deviation the daily volatility; the prediction is last_close * exp(drift)
+    with a band of +-1.96 volatilities. One symbol's bars are one row per trading day, so its
+    window is bounded by the calendar.
     """
-    w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    recent = (
-        published.select("symbol", "date", "close")
-        .filter(F.col("close") > 0)
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") <= lookback + 1)
-    )
-    prev = F.lead("close").over(w)
-    rets = recent.withColumn("_ret", F.log(F.col("close") / prev))
+    symbol = Window.partitionBy("symbol")
+    closes = published.select("symbol", "date", "close").filter(F.col("close") > 0)
+    age = F.date_diff(F.max("date").over(symbol), F.col("date"))
+    rets = closes.withColumns(
+        {"_ret": F.log(F.col("close") / F.lag("close").over(symbol.orderBy("date"))), "_age": age}
+    ).withColumn("_weight", F.when(F.col("_ret").isNotNull(), F.pow(F.lit(0.5), F.col("_age") / half_life)))
+    mean = F.sum(F.col("_weight") * F.col("_ret")) / F.sum("_weight")
+    square = F.sum(F.col("_weight") * F.col("_ret") * F.col("_ret")) / F.sum("_weight")
     agg = rets.groupBy("symbol").agg(
         F.max("date").alias("last_date"),
         F.max_by("close", "date").alias("last_close"),
         F.count("_ret").alias("n_returns"),
-        F.avg("_ret").alias("drift"),
-        F.stddev_samp("_ret").alias("volatility"),
+        mean.alias("drift"),
+        F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))).alias("volatility"),
     )
     drift = F.coalesce(F.col("drift"), F.lit(0.0))
     vol = F.coalesce(F.col("volatility"), F.lit(0.0))
@@ -187,7 +186,7 @@ def combine_daily_bars(partials: DataFrame) -> DataFrame:
     )
 
 
-def forecast_backtest(published: DataFrame, lookback: int = 20) -> DataFrame:
+def forecast_backtest(published: DataFrame, half_life: float = 20.0) -> DataFrame:
     """Held-out check of ``forecast_next_close``: per symbol, hide its last bar, forecast it
     from the bars before, and report the prediction, the actual close and the error.
 
@@ -198,7 +197,7 @@ def forecast_backtest(published: DataFrame, lookback: int = 20) -> DataFrame:
     history = published.join(
         last.select("symbol", F.col("held_date").alias("date")), ["symbol", "date"], "left_anti"
     )
-    fc = forecast_next_close(history, lookback).filter(F.col("n_returns") >= 1)
+    fc = forecast_next_close(history, half_life).filter(F.col("n_returns") >= 1)
     out = fc.join(last, "symbol")
     err = F.col("predicted_close") - F.col("actual_close")
     return out.select(

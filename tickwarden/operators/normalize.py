@@ -99,26 +99,20 @@ def ohlc_daily(curated: DataFrame) -> DataFrame:
     return curated.select("run_id", "seq", *CATALOG_COLUMNS)
 
 
-def sort_daily_prices(scanned: DataFrame, partitions: int | None = None) -> DataFrame:
+def sort_daily_prices(scanned: DataFrame) -> DataFrame:
     """Position of each raw bar line in its run after the stable sort on raw (symbol, date).
 
-    Text compares in binary order with nulls first; seq breaks ties, which makes
-    the sort stable. Positions are computed as a distributed rank, so a very
-    large run is not sorted in one task: lines are range-partitioned on the
-    full sort key (a large run spans several ranges), numbered within each
-    (run, range), and offset by the line counts of the run's earlier ranges,
-    taken from a small per-(run, range) count table.
+    Text compares in binary order with nulls first; seq breaks ties, which makes the sort stable.
+    Lines are numbered within their run and symbol, and the line counts of the run's smaller symbols
+    are added, so no task sorts a whole run.
     """
-    order = [F.col("symbol").asc_nulls_first(), F.col("date").asc_nulls_first(), F.col("seq").asc()]
     keys = scanned.select("run_id", "seq", "symbol", "date")
-    n = partitions or int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = keys.repartitionByRange(n, F.col("run_id").asc_nulls_first(), *order).withColumn(
-        "_range", F.spark_partition_id()
+    within = Window.partitionBy("run_id", "symbol").orderBy(F.col("date").asc_nulls_first(), "seq")
+    before = Window.partitionBy("run_id").orderBy(F.col("symbol").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = keys.groupBy("run_id", "symbol").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("run_id").alias("_run"), F.col("symbol").alias("_symbol"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("run_id", "_range").orderBy(*order)))
-    counts = ranged.groupBy("run_id", "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("run_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("run_id", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return local.join(offsets, ["run_id", "_range"]).select(
+    same = F.col("run_id").eqNullSafe(F.col("_run")) & F.col("symbol").eqNullSafe(F.col("_symbol"))
+    return keys.withColumn("_local", F.row_number().over(within)).join(offsets, same).select(
         "run_id", "seq", (F.col("_local") + F.col("_offset")).cast("bigint").alias("pos")
     )
