@@ -16,8 +16,18 @@ OBJECT_SCHEMA = "map<string,variant>"
 
 
 def parse_object(line: Column) -> Column:
-    """The line as map<string, variant>; null when it is not a JSON object."""
-    return F.from_json(line, OBJECT_SCHEMA)
+    """The line as map<string, variant>; null when it is not exactly one JSON object.
+
+    Spark's parser stops at the end of the first value. The line is therefore parsed as the value of a
+    larger object: text after the line's own object then breaks that one or adds keys to it.
+    """
+    whole = F.concat(F.lit('{"_line":'), line, F.lit(',"_end":1}'))
+    parsed = F.from_json(whole, OBJECT_SCHEMA, {"allowSingleQuotes": "false"})
+    value = lambda p: F.when(
+        (F.size(p) == 2) & F.map_contains_key(p, "_end") & F.schema_of_variant(p["_line"]).startswith("OBJECT<"),
+        F.try_variant_get(p["_line"], "$", OBJECT_SCHEMA),
+    )
+    return F.transform(F.array(parsed), value)[0]
 
 
 def field_text(obj: Column, key: str) -> Column:
