@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tickwarden.plans import runfiles, zones
+from tickwarden.plans import jobs, runfiles, zones
 
 
 def test_write_runs_replaces_only_the_given_runs(spark):
@@ -48,3 +48,35 @@ def test_run_files_replace_and_read_back(spark):
         ("raw/prices/prices_r1.jsonl", 2, ""),
         ("raw/prices/prices_r2.jsonl", 0, '{"c": '),
     ]
+
+
+def test_a_run_that_changes_zone_leaves_the_other(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "run_id string, seq bigint, v string"
+    runs = spark.createDataFrame([("20260101T000000Z-e00", 0, "a"), ("20260102T000000Z-e00", 0, "b"), ("20260102T010000Z-e00", 0, "c")], schema)
+    for fmt in ("parquet", "json"):
+        path = os.path.join(root, fmt)
+        zones.write_runs(spark, runs, path, fmt)
+        moved = runs.filter("v <> 'c'").select("run_id")
+        zones.write_runs(spark, runs.filter("false"), path, fmt, replaced=moved)
+        assert [r.v for r in zones.read_zone(spark, path, fmt, schema).collect()] == ["c"]
+        zones.write_runs(spark, runs.filter("v = 'a'"), path, fmt)
+        assert sorted(r.v for r in zones.read_zone(spark, path, fmt, schema).collect()) == ["a", "c"]
+
+
+def _landing(spark, price):
+    """A landing folder with two runs of one made-up event each; the second has the given price."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    event = '{"symbol": "ABC", "price": %s, "currency": "USD", "ts_market": "2026-01-01T00:00:00Z", "ts_ingest": "2026-01-01T00:00:01Z", "source": "x"}'
+    rows = [("20260101T000000Z-e00", 0, event % '"abc"', "2026-01-01"), ("20260102T000000Z-e00", 0, event % price, "2026-01-02")]
+    frame = spark.createDataFrame(rows, "run_id string, seq bigint, payload string, landed_at string")
+    frame.selectExpr("run_id", "seq", "payload", "cast(landed_at AS timestamp) AS landed_at").write.parquet(f"{root}/price_events.parquet")
+    return root
+
+
+def test_routing_when_every_run_fails_and_again_after_a_correction(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    zone = lambda price: {r.run_id[:8]: r.zone for r in jobs.route_prices(spark, _landing(spark, price), out).collect()}
+    assert zone("-5") == {"20260101": "quarantine", "20260102": "quarantine"}
+    assert zone("5") == {"20260101": "quarantine", "20260102": "curated"}
+    assert zone("-5") == {"20260101": "quarantine", "20260102": "quarantine"}

@@ -146,35 +146,37 @@ def _routed_prices(flow: PriceFlow) -> DataFrame:
     return serving.route(flow.normalized, flow.verdicts, "curated", "quarantine").select(*ROUTED_PRICE_COLUMNS)
 
 
-def route_prices(spark: SparkSession, root: str) -> DataFrame:
+def route_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Route events by their run's verdict; write curated (Parquet) and quarantine (JSON lines)
-    zones per run, and return both zones read back."""
+    zones per run, and return both zones read back. Zones under ``out`` outlive the call: a later
+    one replaces the runs it routes, in whichever zone they were."""
     ensure_checkpoint_dir(spark)
     flow = PriceFlow(spark, root)
-    out = work_dir(spark, "route_prices")
+    out = out or work_dir(spark, "route_prices")
     return _write_price_zones(spark, _routed_prices(flow), out)
 
 
 def _write_price_zones(spark: SparkSession, routed: DataFrame, out: str) -> DataFrame:
     routed = routed.persist()
     cols = [c for c in ROUTED_PRICE_COLUMNS if c != "zone"]
-    zones.write_runs(spark, routed.filter(F.col("zone") == "curated").select(*cols), f"{out}/curated/prices")
+    runs = routed.select("run_id").distinct()
+    zones.write_runs(spark, routed.filter(F.col("zone") == "curated").select(*cols), f"{out}/curated/prices", replaced=runs)
     zones.write_runs(
-        spark, routed.filter(F.col("zone") == "quarantine").select(*cols), f"{out}/quarantine/streaming", fmt="json"
+        spark, routed.filter(F.col("zone") == "quarantine").select(*cols), f"{out}/quarantine/streaming", fmt="json", replaced=runs
     )
     routed.unpersist()
     schema = "run_id string, seq bigint, symbol string, price double, currency string, ts_market string, ts_ingest string, source string"
-    cur = zones.read_zone(spark, f"{out}/curated/prices").withColumn("zone", F.lit("curated"))
+    cur = zones.read_zone(spark, f"{out}/curated/prices", schema=schema).withColumn("zone", F.lit("curated"))
     qua = zones.read_zone(spark, f"{out}/quarantine/streaming", "json", schema).withColumn("zone", F.lit("quarantine"))
     return cur.unionByName(qua).select(*ROUTED_PRICE_COLUMNS)
 
 
-def batch_price_ingest(spark: SparkSession, root: str) -> DataFrame:
+def batch_price_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One batch pass over all landed events: re-land raw runs, gate, write curated and
     quarantine zones and one verdict per run. Replays give the same rows and zones."""
     ensure_checkpoint_dir(spark)
     flow = PriceFlow(spark, root)
-    out = work_dir(spark, "batch_price_ingest")
+    out = out or work_dir(spark, "batch_price_ingest")
     zones.write_runs(spark, flow.lines.select("run_id", "seq", "landed_at", "payload"), f"{out}/raw/prices", fmt="json")
     raw = zones.read_zone(
         spark, f"{out}/raw/prices", "json", "run_id string, seq bigint, landed_at timestamp, payload string"
@@ -186,23 +188,24 @@ def batch_price_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _write_price_zones(spark, routed, out)
 
 
-def route_ohlc(spark: SparkSession, root: str) -> DataFrame:
+def route_ohlc(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Route bars by their run's verdict; analytics for passing runs only, quarantine as JSON lines."""
     ensure_checkpoint_dir(spark)
     flow = BarFlow(spark, root)
-    out = work_dir(spark, "route_ohlc")
+    out = out or work_dir(spark, "route_ohlc")
     routed = serving.route(flow.curated, flow.run_verdicts, "analytics", "quarantine").persist()
     cols = list(CURATED_COLUMNS)
-    zones.write_runs(spark, routed.filter(F.col("zone") == "analytics").select(*cols), f"{out}/analytics/ohlc_daily")
+    runs = routed.select("run_id").distinct()
+    zones.write_runs(spark, routed.filter(F.col("zone") == "analytics").select(*cols), f"{out}/analytics/ohlc_daily", replaced=runs)
     zones.write_runs(
-        spark, routed.filter(F.col("zone") == "quarantine").select(*cols), f"{out}/quarantine/batch/ohlc_daily", fmt="json"
+        spark, routed.filter(F.col("zone") == "quarantine").select(*cols), f"{out}/quarantine/batch/ohlc_daily", fmt="json", replaced=runs
     )
     routed.unpersist()
     schema = (
         "run_id string, seq bigint, symbol string, date string, open double, high double, low double, close double, "
         "volume bigint, currency string, ts_market string, ts_ingest string, source string"
     )
-    ana = zones.read_zone(spark, f"{out}/analytics/ohlc_daily").withColumn("zone", F.lit("analytics"))
+    ana = zones.read_zone(spark, f"{out}/analytics/ohlc_daily", schema=schema).withColumn("zone", F.lit("analytics"))
     qua = zones.read_zone(spark, f"{out}/quarantine/batch/ohlc_daily", "json", schema).withColumn(
         "zone", F.lit("quarantine")
     )
@@ -359,8 +362,9 @@ def daily_ohlc_load(spark: SparkSession, root: str) -> DataFrame:
         f"{out}/raw/prices_daily",
         fmt="json",
     )
-    zones.write_runs(spark, b.candidates_with_keys.drop("mode"), f"{out}/curated/prices_daily")
-    curated = zones.read_zone(spark, f"{out}/curated/prices_daily")
+    candidates = b.candidates_with_keys.drop("mode")
+    zones.write_runs(spark, candidates, f"{out}/curated/prices_daily")
+    curated = zones.read_zone(spark, f"{out}/curated/prices_daily", schema=candidates.schema)
     verdicts_path = f"{out}/verdicts/ohlc_daily"
     zones.write_table(quality.ohlc_quality_gate(curated, runs=loads), verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
