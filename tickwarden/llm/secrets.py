@@ -87,11 +87,13 @@ class CharNetwork:
         pooled = np.maximum(np.take_along_axis(response, best[:, None], 1)[:, 0], 0)
         return seen, best, pooled, pooled @ output + bias
 
+    def _scores(self, codes: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(0), *(self._forward(codes[i : i + 512])[3] for i in range(0, len(codes), 512))])
+
     def probability(self, codes: np.ndarray) -> np.ndarray:
         """Calibrated probability that each window shows a secret."""
-        raw = [self._forward(codes[i : i + 512])[3] for i in range(0, len(codes), 512)]
         slope, shift = self.scale
-        return 1 / (1 + np.exp(-np.clip(slope * np.concatenate([np.zeros(0), *raw]) + shift, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(slope * self._scores(codes) + shift, -50, 50)))
 
     def fit(self, codes: np.ndarray, secret: np.ndarray, steps: int = 400, batch: int = 128) -> None:
         """Train on three quarters of the findings, calibrate and set the threshold on the rest."""
@@ -119,7 +121,7 @@ class CharNetwork:
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)
                 x -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
-        score, truth = self._forward(codes[kept])[3], secret[kept]
+        score, truth = self._scores(codes[kept]), secret[kept]
         slope, shift = 1.0, 0.0
         for _ in range(500):
             error = 1 / (1 + np.exp(-np.clip(slope * score + shift, -50, 50))) - truth
@@ -152,7 +154,7 @@ def rule_findings(docs: DataFrame) -> DataFrame:
                 spans = rule_spans(text or "")
                 values = [RULES["assign"].match(text, a).start(1) if kind == "assign" else a for a, _, kind in spans]
                 others = [m.start() for m in re.finditer(r"[\w+/=-]{9,}", text or "")]
-                others = [a for a in others[::7] if not any(s <= a < e for s, e, _ in spans)][:8]
+                others = [a for a in others[::7] if not any(s <= a < e for s, e, _ in spans)][:2]
                 starts = [(a, 1) for a in values] + [(a, 0) for a in others]
                 found.append([{"text": text[max(0, a - BEFORE) : a + WITHIN], "start": min(a, BEFORE), "secret": y} for a, y in starts])
             return [pa.array(found, pa.list_(pa.struct([("text", pa.string()), ("start", pa.int32()), ("secret", pa.int32())])))]
