@@ -136,7 +136,8 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         "shingle-sets",
     )
     full = described.where("n_shingles > 0 and doc_id is not null")
-    equal = full.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("first"))
+    # As a table of its own it leaves Spark free to split the joins where one set has very many copies.
+    equal = saved(full.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("first")), "equal-sets")
     buckets = full.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", F.explode("bands").alias("bucket")
     )
