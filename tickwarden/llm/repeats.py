@@ -139,7 +139,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     `docs` has a unique long `doc_id` and `text`. Runs of one document don't overlap, but may touch.
     """
     parsed = docs.mapInArrow(_parse, "doc_id long, start int, size int, shared long, phrase long")
-    common = parsed.groupBy("shared").count().where("count > 1").select("shared")
+    # As a table of its own it leaves Spark free to split the join where one passage is very common.
+    common = saved(parsed.groupBy("shared").count().where("count > 1").select("shared"), "shared-parts")
     phrases = saved(parsed.join(common, "shared"), "phrases")
     counts = saved(
         phrases.groupBy("phrase").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "size", "shared")).alias("place")),
