@@ -75,7 +75,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return (
         rows.where("kind = 'revisit'")
         .join(before, ["canonical_url", "date"], "left")
-        .join(stored.withColumnRenamed("record_id", "response_id"), "response_id", "left")
+        # Revisits without a response get keys of their own; as nulls they would all meet in one task.
+        .withColumn("key", F.coalesce("response_id", F.concat(F.lit("none "), "record_id")))
+        .join(stored.withColumnRenamed("record_id", "key"), "key", "left")
         .withColumn("outcome", outcome)
         .select("record_id", "canonical_url", "response_id", "outcome", F.when(F.col("outcome") == "resolved", merged).alias("headers"))
     )
