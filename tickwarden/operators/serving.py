@@ -10,7 +10,7 @@ merging them in another order gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import served_decimal
@@ -112,38 +112,33 @@ def symbol_staleness(served: DataFrame, now: str, max_age_seconds: int) -> DataF
     )
 
 
-def _day_salt(run_id: Column) -> Column:
-    # Run ids start with their yyyyMMdd stamp; the day splits a symbol's history
-    # into bounded pieces so no single task holds one symbol's whole history.
-    return F.substring(run_id, 1, 8)
-
-
 def latest_price_history(versions: DataFrame) -> DataFrame:
     """Every served version per symbol with the version that replaced it.
 
-    ``versions``: symbol, run_id, seq, price (double). The successor is found
-    within (symbol, run day) by ``lead``; the last version of each day takes
-    the first version of the symbol's next day with data, found on a small
-    per-(symbol, day) table. A hot symbol therefore spreads over many tasks.
+    ``versions``: symbol, run_id, seq, price (double). A version's successor is
+    the next one of its run; after a run's last one it is the first of the
+    symbol's next run that day, and after a day's last run the first of the next
+    day. Runs and days are ordered on tables of one row per (symbol, run) and
+    (symbol, day), so no window holds more than one run's events of a symbol.
     """
-    v = versions.select("symbol", "run_id", "seq", "price").withColumn("_day", _day_salt(F.col("run_id")))
-    w = Window.partitionBy("symbol", "_day").orderBy("run_id", "seq")
-    within = v.withColumns(
-        {
-            "_next": F.lead(F.struct("run_id", "seq")).over(w),
-        }
+    v = versions.select("symbol", "run_id", "seq", "price")
+    # Run ids start with their yyyyMMdd stamp.
+    runs = v.groupBy("symbol", "run_id").agg(F.min("seq").alias("seq")).withColumn("_day", F.substring("run_id", 1, 8))
+    first = F.struct("run_id", "seq")
+    days = runs.groupBy("symbol", "_day").agg(F.min(first).alias("_first"))
+    next_days = days.select("symbol", "_day", F.lead("_first").over(Window.partitionBy("symbol").orderBy("_day")).alias("_next_day"))
+    next_runs = runs.withColumn("_next_run", F.lead(first).over(Window.partitionBy("symbol", "_day").orderBy("run_id")))
+    after = next_runs.join(next_days, ["symbol", "_day"]).select(
+        "symbol", "run_id", F.coalesce("_next_run", "_next_day").alias("_after")
     )
-    firsts = v.groupBy("symbol", "_day").agg(F.min(F.struct("run_id", "seq")).alias("_first"))
-    wd = Window.partitionBy("symbol").orderBy("_day")
-    bridges = firsts.select("symbol", "_day", F.lead("_first").over(wd).alias("_next_day_first"))
-    out = within.join(bridges, ["symbol", "_day"], "left")
-    nxt = F.coalesce(F.col("_next"), F.col("_next_day_first"))
-    return out.select(
+    within = v.withColumn("_next", F.lead("seq").over(Window.partitionBy("symbol", "run_id").orderBy("seq")))
+    last = F.col("_next").isNull()
+    return within.join(after, ["symbol", "run_id"], "left").select(
         "symbol",
         "run_id",
         "seq",
         "price",
-        nxt["run_id"].alias("next_run_id"),
-        nxt["seq"].alias("next_seq"),
-        nxt.isNull().alias("current"),
+        F.when(last, F.col("_after.run_id")).otherwise(F.col("run_id")).alias("next_run_id"),
+        F.when(last, F.col("_after.seq")).otherwise(F.col("_next")).alias("next_seq"),
+        (last & F.col("_after").isNull()).alias("current"),
     )

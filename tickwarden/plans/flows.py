@@ -222,22 +222,22 @@ class MonitorFlow:
         return read_table(self.spark, self.root, "invocations")
 
     @cached_property
-    def run_log(self) -> DataFrame:
-        """One row per run or refusal; written once to the checkpoint folder (reliable
-        checkpoint) because every metric and alarm query reads it, which also
-        keeps their plans small."""
+    def ingest_log(self) -> DataFrame:
+        """One row per run of the two price ingests, all that metrics and their alarms need.
+
+        Written once to the checkpoint folder (reliable checkpoint), because several
+        alarms may read it, which also keeps their plans small."""
         ensure_checkpoint_dir(self.spark)
-        parts = [
-            monitoring.quote_run_log(self.quotes.summary, self.quotes.first_landed),
-            monitoring.event_run_log(self.prices.verdicts, self.prices.first_landed),
-            monitoring.load_run_log(self.bars.validated, self.bars.candidate_verdicts),
-            monitoring.refusal_log(self.invocations),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.checkpoint(eager=True)
+        polled = monitoring.quote_run_log(self.quotes.summary, self.quotes.first_landed)
+        pushed = monitoring.event_run_log(self.prices.verdicts, self.prices.first_landed)
+        return polled.unionByName(pushed).checkpoint(eager=True)
+
+    @cached_property
+    def run_log(self) -> DataFrame:
+        """One row per run or refusal of every job."""
+        loads = monitoring.load_run_log(self.bars.validated, self.bars.candidate_verdicts)
+        return self.ingest_log.unionByName(loads).unionByName(monitoring.refusal_log(self.invocations))
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return monitoring.run_metrics(self.run_log)
+        return monitoring.run_metrics(self.ingest_log)
