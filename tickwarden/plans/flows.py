@@ -81,11 +81,16 @@ class PriceFlow:
 
 
 class BarFlow:
-    """Daily-bar loads: validate, window, curate, gate, publish and merge."""
+    """Daily-bar loads: validate, window, curate, gate, publish and merge.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``landed`` replaces the daily_bars_raw table, for replays of a raw zone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, landed: DataFrame | None = None):
         self.spark = configure(spark)
         self.root = root
+        if landed is not None:
+            self.landed = landed
 
     @cached_property
     def landed(self) -> DataFrame:
@@ -141,9 +146,13 @@ class BarFlow:
     def grid(self) -> DataFrame:
         return calendar.symbol_day_grid(self.valid_loads)
 
+    @cached_property
+    def passing(self) -> DataFrame:
+        return serving.passing_rows(self.curated, self.run_verdicts)
+
     @cached_property
     def versions(self) -> DataFrame:
-        return bars.bar_versions(self.published, serving.passing_rows(self.curated, self.run_verdicts))
+        return bars.bar_versions(self.published, self.passing)
 
     @cached_property
     def merged(self) -> DataFrame:

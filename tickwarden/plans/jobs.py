@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.operators import audits, bars, calendar, monitoring, quality, serving
+from tickwarden.operators import audits, bars, calendar, monitoring, quality, reports, serving
 from tickwarden.operators.normalize import (
     CURATED_COLUMNS,
     NORMALIZED_COLUMNS,
@@ -21,6 +21,7 @@ from tickwarden.operators.normalize import (
 from tickwarden.plans import runfiles, zones
 from tickwarden.plans.flows import BarFlow, MonitorFlow, PriceFlow, QuoteFlow
 from tickwarden.session import ensure_checkpoint_dir, work_dir
+from tickwarden.sources.landing import distinct_lines
 from tickwarden.sources.quotes import classify_quote_responses as classify_responses
 
 # Alarm evaluation range and the job parameters the reports use by default.
@@ -36,6 +37,7 @@ STALE_AFTER_SECONDS = 86_400
 LOOKUP_SYMBOLS = ["QVXR", " zent.b", "MOLK", "NOPE"]
 
 ROUTED_PRICE_COLUMNS = ("run_id", "seq", "zone", "symbol", "price", "currency", "ts_market", "ts_ingest", "source")
+RAW_LINES = "run_id string, seq bigint, landed_at timestamp, payload string"
 ROUTED_BAR_COLUMNS = ("run_id", "seq", "zone", *CURATED_COLUMNS[2:])
 
 
@@ -165,6 +167,10 @@ def _write_price_zones(spark: SparkSession, routed: DataFrame, out: str) -> Data
         spark, routed.filter(F.col("zone") == "quarantine").select(*cols), f"{out}/quarantine/streaming", fmt="json", replaced=runs
     )
     routed.unpersist()
+    return _read_price_zones(spark, out)
+
+
+def _read_price_zones(spark: SparkSession, out: str) -> DataFrame:
     schema = "run_id string, seq bigint, symbol string, price double, currency string, ts_market string, ts_ingest string, source string"
     cur = zones.read_zone(spark, f"{out}/curated/prices", schema=schema).withColumn("zone", F.lit("curated"))
     qua = zones.read_zone(spark, f"{out}/quarantine/streaming", "json", schema).withColumn("zone", F.lit("quarantine"))
@@ -178,9 +184,7 @@ def batch_price_ingest(spark: SparkSession, root: str, out: str | None = None) -
     flow = PriceFlow(spark, root)
     out = out or work_dir(spark, "batch_price_ingest")
     zones.write_runs(spark, flow.lines.select("run_id", "seq", "landed_at", "payload"), f"{out}/raw/prices", fmt="json")
-    raw = zones.read_zone(
-        spark, f"{out}/raw/prices", "json", "run_id string, seq bigint, landed_at timestamp, payload string"
-    )
+    raw = zones.read_zone(spark, f"{out}/raw/prices", "json", RAW_LINES)
     replay = PriceFlow(spark, root, landed=raw)
     zones.write_table(replay.verdicts, f"{out}/verdicts/prices")
     verdicts = spark.read.parquet(f"{out}/verdicts/prices")
@@ -188,6 +192,45 @@ def batch_price_ingest(spark: SparkSession, root: str, out: str | None = None) -
     return _write_price_zones(spark, routed, out)
 
 
+def take_up_landings(spark: SparkSession, landed: DataFrame, out: str) -> None:
+    """One pass of the price ingest over the lines that landed since the pass before.
+
+    All passes share the zones under ``out``. The raw zone tells how far the last pass
+    came; lines of that last moment are taken up again, which changes nothing. A run
+    that gets further lines is judged again on all its lines so far, and its new output
+    replaces the old one in whichever zone that was.
+    """
+    path = f"{out}/raw/prices"
+    landed = landed.select("run_id", "seq", "landed_at", "payload")
+    lines = landed
+    if zones.exists(spark, path):
+        before = zones.read_zone(spark, path, "json", RAW_LINES)
+        landed = landed.filter(F.col("landed_at") >= F.coalesce(F.lit(before.agg(F.max("landed_at")).first()[0]), F.col("landed_at")))
+        lines = landed.unionByName(before.join(landed.select("run_id").distinct(), "run_id", "left_semi"))
+    zones.write_runs(spark, distinct_lines(lines).select("run_id", "seq", "landed_at", "payload"), path, fmt="json")
+    raw = zones.read_zone(spark, path, "json", RAW_LINES)
+    flow = PriceFlow(spark, "", landed=raw.join(landed.select("run_id").distinct(), "run_id", "left_semi"))
+    _write_price_zones(spark, _routed_prices(flow), out)
+
+
+def incremental_price_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Take up the landed events in two passes, split in the middle of their landing times.
+
+    Returns each run's events in the curated and the quarantine zone and the gate's last message."""
+    ensure_checkpoint_dir(spark)
+    out = out or work_dir(spark, "incremental_price_ingest")
+    events = PriceFlow(spark, root).landed
+    micros = F.unix_micros("landed_at")
+    middle = events.agg(F.timestamp_micros(F.floor((F.min(micros) + F.max(micros)) / 2))).first()[0]
+    for landed in (events.filter(F.col("landed_at") <= F.lit(middle)), events):
+        take_up_landings(spark, landed, out)
+    counts = _read_price_zones(spark, out).groupBy("run_id").agg(
+        F.count_if(F.col("zone") == "curated").alias("n_curated"), F.count_if(F.col("zone") == "quarantine").alias("n_quarantined")
+    )
+    verdicts = PriceFlow(spark, "", landed=zones.read_zone(spark, f"{out}/raw/prices", "json", RAW_LINES)).verdicts
+    return counts.join(verdicts.select("run_id", "message"), "run_id")
+
+
 def route_ohlc(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Route bars by their run's verdict; analytics for passing runs only, quarantine as JSON lines."""
     ensure_checkpoint_dir(spark)
@@ -314,6 +357,44 @@ def _write_published(spark: SparkSession, merged: DataFrame, path: str) -> DataF
     return spark.read.parquet(path).select(*bars.PUBLISHED_COLUMNS)
 
 
+def rebuild_bars_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Land each bar run as raw/prices_daily/prices_daily_<run_id>.jsonl and rebuild the bars from these files."""
+    ensure_checkpoint_dir(spark)
+    out = work_dir(spark, "rebuild_bars_from_files")
+    lines = distinct_lines(BarFlow(spark, root).landed)
+    runfiles.write_run_files(lines, f"{out}/raw/prices_daily", "prices_daily_").count()
+    return rebuild_bars(spark, f"{out}/raw/prices_daily", out)
+
+
+def rebuild_bars(spark: SparkSession, raw: str, out: str) -> DataFrame:
+    """The published bars that follow from a folder of raw bar files alone.
+
+    A file's name gives its run, a line's place its seq. Passing runs are merged and
+    written below ``out``, bars of failing runs go to quarantine there."""
+    landed = runfiles.read_run_files(spark, raw, raw).select(
+        F.regexp_extract("path", r"^prices_daily_(.+)\.jsonl$", 1).alias("run_id"),
+        F.col("line_no").alias("seq"),
+        F.col("line").alias("payload"),
+        F.lit(None).cast("timestamp").alias("landed_at"),
+    )
+    b = BarFlow(spark, "", landed=landed)
+    failing = b.curated.join(b.run_verdicts.filter(~F.col("ok")).select("run_id"), "run_id")
+    zones.write_runs(spark, failing, f"{out}/quarantine/batch/ohlc_daily", fmt="json")
+    return _write_published(spark, bars.merge_daily_bars(bars.typed_bar_versions(b.passing)), f"{out}/analytics/ohlc_daily")
+
+
+def bar_features(spark: SparkSession, root: str) -> DataFrame:
+    """Write the feature table for price prediction from the published bars."""
+    ensure_checkpoint_dir(spark)
+    path = f"{work_dir(spark, 'bar_features')}/features/ohlc_daily"
+    zones.write_table(reports.bar_features(BarFlow(spark, root).merged), path)
+    return spark.read.parquet(path)
+
+
+def symbol_overview(spark: SparkSession, root: str) -> DataFrame:
+    return reports.symbol_overview(PriceFlow(spark, root).served, BarFlow(spark, root).merged)
+
+
 def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
     return bars.bar_revisions(BarFlow(spark, root).versions)
 
@@ -382,12 +463,22 @@ def daily_ohlc_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ohlc_sql_table(spark: SparkSession, root: str) -> DataFrame:
-    """Register the merged published bars for SQL, run the analysts' monthly report on it,
+    """Register the merged published bars for SQL, run a monthly summary on them,
     save the result as Parquet and CSV, and return it read back."""
+    return _report_on_bars(spark, root, MONTHLY_BARS_SQL, "ohlc_sql_table")
+
+
+def monthly_bars_report(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly bars of each symbol and currency, by SQL on the registered published bars."""
+    return _report_on_bars(spark, root, MONTHLY_BARS_BY_CURRENCY_SQL, "monthly_bars_report")
+
+
+def _report_on_bars(spark: SparkSession, root: str, sql: str, job: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    out = work_dir(spark, "ohlc_sql_table")
-    published = _write_published(spark, BarFlow(spark, root).merged, f"{out}/analytics/ohlc_daily")
-    return run_bar_sql(spark, published, MONTHLY_BARS_SQL, f"{out}/results/monthly_bars")
+    out = work_dir(spark, job)
+    zones.write_table(BarFlow(spark, root).merged, f"{out}/analytics/ohlc_daily")
+    table = zones.register_table(spark, "ohlc_daily", f"{out}/analytics/ohlc_daily")
+    return run_bar_sql(spark, table, sql, f"{out}/results/monthly_bars")
 
 
 # An analysts' report over the published bars: one row per symbol and month
@@ -401,15 +492,29 @@ SELECT symbol,
        min(low) AS low,
        max_by(close, date) AS close,
        sum(volume) AS volume
-FROM ohlc_daily
+FROM {bars}
 GROUP BY symbol, date_format(date, 'yyyy-MM')
 """
 
+# The same by currency, with the month as its first day and volumes summed exactly.
+MONTHLY_BARS_BY_CURRENCY_SQL = """
+SELECT symbol,
+       currency,
+       to_date(date_trunc('month', date)) AS month,
+       count(*) AS n_days,
+       min_by(open, date) AS open,
+       max(high) AS high,
+       min(low) AS low,
+       max_by(close, date) AS close,
+       sum(cast(volume AS decimal(28, 0))) AS volume
+FROM {bars}
+GROUP BY symbol, currency, to_date(date_trunc('month', date))
+"""
+
 
-def run_bar_sql(spark: SparkSession, published: DataFrame, sql: str, result_path: str) -> DataFrame:
-    """Run ``sql`` against the published table registered as ``ohlc_daily``; save and read back."""
-    published.createOrReplaceTempView("ohlc_daily")
-    result = spark.sql(sql)
+def run_bar_sql(spark: SparkSession, table: str, sql: str, result_path: str) -> DataFrame:
+    """Run ``sql``, in which {bars} stands for the published table's name; save the result and read it back."""
+    result = spark.sql(sql.replace("{bars}", table))
     result.write.mode("overwrite").parquet(result_path)
     spark.read.parquet(result_path).write.mode("overwrite").option("header", "true").csv(result_path + "_csv")
     return spark.read.parquet(result_path)

@@ -918,6 +918,60 @@ SELECT symbol, strftime(date, '%Y-%m') AS month, count(*)::BIGINT AS n_days, arg
 FROM merged GROUP BY symbol, strftime(date, '%Y-%m')
 """
 
+MONTHLY_BARS_REPORT_SQL = f"""
+WITH {_BAR_LINES}, {_PUBLISHED_VERSIONS}
+SELECT symbol, currency, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS n_days, arg_min(open, date) AS open,
+       max(high) AS high, min(low) AS low, arg_max(close, date) AS close, sum(volume)::DECIMAL(38, 0) AS volume
+FROM merged GROUP BY ALL
+"""
+
+REBUILD_BARS_FROM_FILES_SQL = (
+    f"WITH {_BAR_LINES}, {_PUBLISHED_VERSIONS} SELECT * FROM merged"
+).replace("FROM ohlc_published", "FROM (SELECT * FROM ohlc_published WHERE false)")
+
+BAR_FEATURES_SQL = f"""
+WITH {_BAR_LINES}, {_PUBLISHED_VERSIONS},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY symbol, currency ORDER BY date) AS n FROM merged),
+steps AS (
+  SELECT a.*, CASE WHEN b.close > 0 THEN a.close / b.close - 1 END AS return_1,
+         CASE WHEN f.close > 0 THEN a.close / f.close - 1 END AS return_5,
+         CASE WHEN a.close > 0 THEN z.close / a.close - 1 END AS next_return
+  FROM numbered a
+  LEFT JOIN numbered b ON b.symbol = a.symbol AND b.currency = a.currency AND b.n = a.n - 1
+  LEFT JOIN numbered f ON f.symbol = a.symbol AND f.currency = a.currency AND f.n = a.n - 5
+  LEFT JOIN numbered z ON z.symbol = a.symbol AND z.currency = a.currency AND z.n = a.n + 1
+)
+SELECT a.symbol, a.date, a.currency, a.close, a.return_1, a.return_5,
+       CASE WHEN count(p.close) = 20 THEN avg(p.close) END AS mean_close_20,
+       CASE WHEN count(p.return_1) = 20 THEN stddev_samp(p.return_1) END AS volatility_20, a.next_return
+FROM steps a JOIN steps p ON p.symbol = a.symbol AND p.currency = a.currency AND p.n BETWEEN a.n - 19 AND a.n
+GROUP BY a.symbol, a.date, a.currency, a.close, a.return_1, a.return_5, a.next_return
+"""
+
+SYMBOL_OVERVIEW_SQL = f"""
+WITH served AS ({_SERVED}),
+bars AS (WITH {_BAR_LINES}, {_PUBLISHED_VERSIONS} SELECT * FROM merged),
+prices AS (SELECT symbol, price, currency, ts_market, (ts_market AT TIME ZONE 'UTC')::DATE AS day FROM served),
+previous AS (
+  SELECT p.symbol, b.date, b.close FROM prices p JOIN bars b ON b.symbol = p.symbol AND b.currency = p.currency AND b.date < p.day
+  QUALIFY row_number() OVER (PARTITION BY p.symbol ORDER BY b.date DESC) = 1
+),
+year AS (
+  SELECT p.symbol, max(b.high) AS high, min(b.low) AS low
+  FROM prices p JOIN bars b ON b.symbol = p.symbol AND b.currency = p.currency AND b.date < p.day AND b.date >= p.day - 364
+  GROUP BY p.symbol
+)
+SELECT p.symbol, p.price, p.currency, p.ts_market, v.date AS prev_date, v.close AS prev_close,
+       CASE WHEN v.close > 0 THEN (p.price::DOUBLE - v.close) / v.close * 100 END AS change_pct, y.high AS high_52w, y.low AS low_52w
+FROM prices p LEFT JOIN previous v USING (symbol) LEFT JOIN year y USING (symbol)
+"""
+
+INCREMENTAL_PRICE_INGEST_SQL = f"""
+WITH {_PRICE_LINES}, {_PRICE_GATE_CTE}
+SELECT run_id, count(*) FILTER (g.message = 'PASS') AS n_curated, count(*) FILTER (g.message <> 'PASS') AS n_quarantined, g.message
+FROM norm n JOIN gate g USING (run_id) GROUP BY run_id, g.message
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for the jobs whose result the SQL states."""
@@ -978,4 +1032,9 @@ def reference_sql() -> dict[str, str]:
         "trading_calendar": TRADING_CALENDAR_SQL,
         "write_zone": WRITE_ZONE_SQL,
         "ohlc_sql_table": OHLC_SQL_TABLE_SQL,
+        "monthly_bars_report": MONTHLY_BARS_REPORT_SQL,
+        "rebuild_bars_from_files": REBUILD_BARS_FROM_FILES_SQL,
+        "bar_features": BAR_FEATURES_SQL,
+        "symbol_overview": SYMBOL_OVERVIEW_SQL,
+        "incremental_price_ingest": INCREMENTAL_PRICE_INGEST_SQL,
     }
