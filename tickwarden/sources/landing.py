@@ -3,8 +3,8 @@
 Each landed line is identified by ``(run_id, seq)``. A run may land more than
 once and single lines may be copied; copies are one line: the payload greatest
 in binary order counts, with the earliest ``landed_at``. The dedup is one
-hash aggregation on ``(run_id, seq)`` with map-side partial aggregation, so a
-hot run or symbol does not concentrate work in one task.
+aggregation on ``(run_id, seq)``, partial on the map side, so a hot run or
+symbol does not concentrate work in one task.
 """
 
 from __future__ import annotations
