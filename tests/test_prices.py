@@ -15,12 +15,12 @@ from tickwarden.sources.landing import raw_price_lines, scan_price_zone
 
 LANDED = dt.datetime(2026, 1, 19, 14, 31)
 BASE = {
-    "symbol": "AAPL",
-    "price": 190.12,
+    "symbol": "QVXR",
+    "price": 87.35,
     "currency": "USD",
-    "ts_market": "2026-01-19T14:30:00Z",
-    "ts_ingest": "2026-01-19T14:30:05Z",
-    "source": "demo",
+    "ts_market": "2025-11-03T10:15:00Z",
+    "ts_ingest": "2025-11-03T10:15:04Z",
+    "source": "feed",
 }
 
 
@@ -43,7 +43,7 @@ def verdicts(spark, runs):
     "lines, message",
     [
         ([line()], "PASS"),
-        ([line(symbol=" \tbrk.b  ", currency="usd", price="190.12")], "PASS"),
+        ([line(symbol=" \tbrk.b  ", currency="usd", price="87.35")], "PASS"),
         ([line(currency=..., source=..., ts_market="")], "PASS"),
         ([line(price=0)], "FAIL: 1 expectations failed"),
         ([line(price=-1)], "FAIL: 1 expectations failed"),
@@ -56,11 +56,11 @@ def verdicts(spark, runs):
         ([line(price="abc")], "FAIL: 1 expectations failed"),
         ([line(symbol=None)], "FAIL: 1 expectations failed"),
         ([line(currency=None)], "PASS"),
-        ([line(), line(ts_market="2026-01-19T14:30:00.123456Z")], "PASS"),
+        ([line(), line(ts_market="2025-11-03T10:15:00.123456Z")], "PASS"),
         ([line(ts_market="not-a-time", ts_ingest="not-a-time", price=-1)], "ts_market contains unparseable timestamps"),
         ([line(ts_ingest="01/19/2026 14:30:05")], "ts_ingest contains unparseable timestamps"),
         ([line(ts_market="2026-02-30T10:00:00Z")], "ts_market contains unparseable timestamps"),
-        ([line(ts_market="2026-01-19T14:30:00+00:00")], "PASS"),
+        ([line(ts_market="2025-11-03T10:15:00+00:00")], "PASS"),
     ],
 )
 def test_price_gate_messages(spark, lines, message):
@@ -69,15 +69,15 @@ def test_price_gate_messages(spark, lines, message):
 
 def test_nan_and_infinity_tokens_fail_one_rule(spark):
     # Payloads made up for the test: bare NaN / Infinity tokens as some feeds emit them.
-    nan = line().replace("190.12", "NaN")
-    inf = line().replace("190.12", "Infinity")
+    nan = line().replace("87.35", "NaN")
+    inf = line().replace("87.35", "Infinity")
     got = verdicts(spark, {"nan": [nan], "inf": [inf]})
     assert got == {"nan": "FAIL: 1 expectations failed", "inf": "FAIL: 1 expectations failed"}
 
 
 def test_corrupt_lines_count_and_fail(spark):
     # Deliberately corrupted lines made up for the test: truncated, empty and an array.
-    got = verdicts(spark, {"r": [line(), '{"symbol": "AAPL", "price": 1', "", "[1, 2]"]})
+    got = verdicts(spark, {"r": [line(), '{"symbol": "QVXR", "price": 1', "", "[1, 2]"]})
     assert got["r"] == "FAIL: 2 expectations failed"  # symbol null and price null
 
 
@@ -91,9 +91,9 @@ def test_empty_run_has_no_records(spark):
 
 def test_scan_keeps_text_and_price_type(spark):
     # Made-up lines, the last one deliberately not a JSON object.
-    lines = [line(price="190.12"), line(price=4.11917e2), line(symbol="café"), '{"price": null}', "[1]"]
+    lines = [line(price="87.35"), line(price=4.11917e2), line(symbol="café"), '{"price": null}', "[1]"]
     rows = {r.seq: r for r in scan_price_zone(landed(spark, {"r": lines})).collect()}
-    assert rows[0].price == "190.12" and rows[0].price_is_text is True
+    assert rows[0].price == "87.35" and rows[0].price_is_text is True
     assert float(rows[1].price) == 411.917 and rows[1].price_is_text is False
     assert rows[2].symbol == "café"
     assert rows[3].price is None and rows[3].price_is_text is None and rows[3].corrupt is False
@@ -111,12 +111,12 @@ def test_copies_collapse_to_one_line(spark):
 
 
 def test_normalize_is_idempotent(spark):
-    lines = [line(symbol="　aapl\u001f", currency=" usd ", price=" 19.5 ", ts_market=None)]
+    lines = [line(symbol="　qvxr\u001f", currency=" usd ", price=" 19.5 ", ts_market=None)]
     once = normalize_prices(scan_price_zone(landed(spark, {"r": lines})))
     twice = normalize_prices(once)
     assert once.collect() == twice.collect()
     r = once.collect()[0]
-    assert (r.symbol, r.currency, r.price, r.ts_market) == ("AAPL", "USD", 19.5, "2026-01-01T00:00:00.000000Z")
+    assert (r.symbol, r.currency, r.price, r.ts_market) == ("QVXR", "USD", 19.5, "2026-01-01T00:00:00.000000Z")
 
 
 def test_route_keeps_runs_whole(spark):
@@ -149,15 +149,15 @@ def test_served_decimal_and_timestamps(spark):
         "symbol string, price decimal(38,18), currency string, ts_market timestamp, ts_ingest timestamp, "
         "source string, run_id string, seq bigint",
     )
-    norm = normalize_prices(scan_price_zone(landed(spark, {"20260101T000000Z-e00": [line(ts_market="2026-01-19T16:30:00.1234567+02:00")]})))
+    norm = normalize_prices(scan_price_zone(landed(spark, {"20260101T000000Z-e00": [line(ts_market="2025-11-03T12:15:00.1234567+02:00")]})))
     served = {r.symbol: r for r in serving.upsert_latest(snap, norm).collect()}
-    assert served["AAPL"].price == Decimal("190.120000000000000000")
-    assert served["AAPL"].ts_market == dt.datetime(2026, 1, 19, 14, 30, 0, 123456)
+    assert served["QVXR"].price == Decimal("87.350000000000000000")
+    assert served["QVXR"].ts_market == dt.datetime(2025, 11, 3, 10, 15, 0, 123456)
     assert served["OLD"].price == Decimal("1.5")
 
 
 def test_contract_audit(spark):
-    lines = [line(), line(symbol="aapl", currency="EUR", ts_market="not-a-time"), line(price="190.12"),
+    lines = [line(), line(symbol="qvxr", currency="EUR", ts_market="not-a-time"), line(price="87.35"),
              line(currency="US", source=...), "[]", line(price=-3, symbol=None)]
     got = {r.seq: r.breaches for r in audit_price_contract(raw_price_lines(landed(spark, {"r": lines}))).collect()}
     assert got[0] == [] and got[1] == []
