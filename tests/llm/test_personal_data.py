@@ -14,6 +14,7 @@ PLAIN = {
 }
 ODD = [
     None, "", "a@b.c_x@y.z a@b@c.d.e. é@x.org ü.a+b@x-.y-", "1.2.3.4.5.6.7.8 256.1.1.1 001.0255.3.4 1.2.3 9.9.9.99999999999999999999",
+    "10.0.0.1 0.0.0.0 1.2.3.00 127.0.0.1, 000.00.0.0256",
     "4111 1111-1111 1111, 4111111111111112 4111  111111111111 79927398713 4111111111111111000 " + "4" * 30,
     "🙂 +1 (017) 555-7713) +49.30.12 +1+2345678901 +1 ... 2 +12345678901234567", "x" * 100_000, "1" * 100_000, "1 " * 50_000, "+1" + "." * 100_000, "a.b" * 30_000 + "@",
 ]

@@ -26,7 +26,7 @@ from tickwarden.llm.tasks import saved
 #: texts fast and change no match.
 BASE = (
     ("email", r"(?:(?<![A-Za-z0-9._%+-])|\\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)++", "true"),
-    ("ip", r"(?:(?<![0-9])|\\G)[0-9]++(?:\\.[0-9]++){3}", r"m rlike '^0*+(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\\.0*+(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$'"),
+    ("ip", r"(?:(?<![0-9])|\\G)[0-9]++(?:\\.[0-9]++){3}", r"m rlike '^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$'"),
     ("card", r"[0-9](?:[\\x20-]?[0-9]){15,}+", "luhn"),
     ("phone", r"\\+[0-9][\\x20().0-9-]+[0-9]", "length(regexp_replace(m, '[^0-9]', '')) between 8 and 15"),
 )
