@@ -47,6 +47,15 @@ def test_network_recall_on_held_out_findings(spark):
     assert sum(bool(r.secrets) for r in got if r.secret) >= 90 and sum(bool(r.secrets) for r in got if not r.secret) <= 5
 
 
+def test_counter_examples_from_the_whole_text(spark):
+    text = " ".join(f"paragraph{i:04} {HEX}" for i in range(1000))
+    found = secrets.rule_findings(spark.createDataFrame([(1, text), (2, "one-single-word"), (3, None)], "doc_id long, text string"))
+    words = [r.text[r.start :] for r in found.where("secret = 0").collect()]
+    places = sorted(int(w[9:13]) for w in words if w.startswith("paragraph"))
+    assert len(places) == secrets.COUNTER_EXAMPLES == 8 and len(words) == 9
+    assert places[0] < 500 <= places[-1]
+
+
 def test_redaction(spark):
     spans = "array<struct<kind string, start int, end int>>"
     rows = [("abcdefgh", [("a", 1, 4), ("b", 2, 3), ("b", 3, 5)]), ("é🙂x", [("a", 1, 2)]), ("ab", []), (None, [])]

@@ -35,6 +35,9 @@ LEARNED = "key"
 BEFORE, WITHIN = 24, 56
 #: Documents that findings are taken from, at most; a pseudo-random choice by document id.
 TRAINING_DOCUMENTS = 20_000
+#: Words that no rule matches, taken from each of these documents as counter-examples, at most; a pseudo-random
+#: choice by position, so that all parts of long texts are represented.
+COUNTER_EXAMPLES = 8
 LEAST_RECALL = 0.98
 
 
@@ -141,10 +144,20 @@ def train(findings: DataFrame) -> CharNetwork:
     return network
 
 
+def _counter_examples(text: str, spans: list[tuple[int, int, str]]) -> list[int]:
+    """Starts of up to COUNTER_EXAMPLES long words or numbers outside the given spans, from anywhere in the text."""
+    words = np.array([m.start() for m in re.finditer(r"[\w+/=-]{9,}", text)], np.int64)
+    ends = np.maximum.accumulate([0, *(end for _, end, _ in spans)])
+    words = words[ends[np.searchsorted([start for start, _, _ in spans], words, "right")] <= words]
+    mixed = (words + len(text)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return words[np.argsort(mixed ^ mixed >> np.uint64(32))[:COUNTER_EXAMPLES]].tolist()
+
+
 def rule_findings(docs: DataFrame) -> DataFrame:
     """Findings labelled by the rules: the values they match are secrets, other long words and numbers aren't.
 
-    Taken from at most TRAINING_DOCUMENTS documents; `text` is cut to what the network sees.
+    Taken from at most TRAINING_DOCUMENTS documents, with up to COUNTER_EXAMPLES others from each; `text` is cut to what the network sees.
     """
 
     def start():
@@ -153,9 +166,7 @@ def rule_findings(docs: DataFrame) -> DataFrame:
             for text in texts.to_pylist():
                 spans = rule_spans(text or "")
                 values = [RULES["assign"].match(text, a).start(1) if kind == "assign" else a for a, _, kind in spans]
-                others = [m.start() for m in re.finditer(r"[\w+/=-]{9,}", text or "")]
-                others = [a for a in others[::7] if not any(s <= a < e for s, e, _ in spans)][:2]
-                starts = [(a, 1) for a in values] + [(a, 0) for a in others]
+                starts = [(a, 1) for a in values] + [(a, 0) for a in _counter_examples(text or "", spans)]
                 found.append([{"text": text[max(0, a - BEFORE) : a + WITHIN], "start": min(a, BEFORE), "secret": y} for a, y in starts])
             return [pa.array(found, pa.list_(pa.struct([("text", pa.string()), ("start", pa.int32()), ("secret", pa.int32())])))]
 
