@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tickwarden.llm import secrets
@@ -47,6 +48,16 @@ def test_network_recall_on_held_out_findings(spark):
     assert sum(bool(r.secrets) for r in got if r.secret) >= 90 and sum(bool(r.secrets) for r in got if not r.secret) <= 5
 
 
+def test_threshold_keeps_recall_of_findings_hard_to_tell_apart():
+    rnd = random.Random(3)
+    # Three in four of the made-up strings are harmless; all else is plain words.
+    texts = [_made_up(rnd) if i % 5 < 2 else "-".join(rnd.choices(["section", "chapter", "page2", "index"], k=5)) for i in range(4000)]
+    network = secrets.CharNetwork()
+    network.fit(secrets.windows([(t, 0) for t in texts]), np.array([i % 10 == 0 for i in range(4000)], float))
+    fresh = network.probability(secrets.windows([(_made_up(rnd), 0) for _ in range(1000)]))
+    assert (fresh >= network.threshold).mean() >= 0.95
+
+
 def test_counter_examples_from_the_whole_text(spark):
     text = " ".join(f"paragraph{i:04} {HEX}" for i in range(1000))
     found = secrets.rule_findings(spark.createDataFrame([(1, text), (2, "one-single-word"), (3, None)], "doc_id long, text string"))

@@ -130,7 +130,7 @@ class CharNetwork:
             error = 1 / (1 + np.exp(-np.clip(slope * score + shift, -50, 50))) - truth
             slope, shift = slope - 0.05 * (error * score).mean(), shift - 0.05 * error.mean()
         self.scale = (float(slope), float(shift))
-        self.threshold = max(0.5, float(np.quantile(self.probability(codes[kept][truth == 1]), 1 - LEAST_RECALL)))
+        self.threshold = float(np.quantile(self.probability(codes[kept][truth == 1]), 1 - LEAST_RECALL, method="lower"))
 
 
 def train(findings: DataFrame) -> CharNetwork:
