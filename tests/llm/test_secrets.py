@@ -47,6 +47,13 @@ def test_network_recall_on_held_out_findings(spark):
     got = secrets.find_secrets(spark.createDataFrame(fresh, "text string, secret int"), network).collect()
     assert sum(bool(r.secrets) for r in got if r.secret) >= 90 and sum(bool(r.secrets) for r in got if not r.secret) <= 5
 
+    path = lambda: "-".join(plain() for _ in range(5))
+    long = {"end": lambda: f"{path()}-{_made_up(rnd)}", "middle": lambda: f"{path()}-{_made_up(rnd)}-{path()}", "none": path}
+    rows = [(f"see {make()} here", place) for place, make in long.items() for _ in range(100)]
+    got = secrets.find_secrets(spark.createDataFrame(rows, "text string, place string"), network).collect()
+    found = {place: sum(bool(r.secrets) for r in got if r.place == place) for place in long}
+    assert found["end"] >= 90 and found["middle"] >= 90 and found["none"] <= 5
+
 
 def test_threshold_keeps_recall_of_findings_hard_to_tell_apart():
     rnd = random.Random(3)

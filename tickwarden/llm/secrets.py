@@ -33,6 +33,9 @@ LEARNED = "key"
 
 #: The network sees so many characters before a candidate, and so many from its start.
 BEFORE, WITHIN = 24, 56
+#: If that doesn't show a candidate's end and AFTER more characters, it also looks at VIEW characters every STEP,
+#: without those around them: plain words beside a key would hide it.
+AFTER, VIEW, STEP = 8, 24, 12
 #: Documents that findings are taken from, at most; a pseudo-random choice by document id.
 TRAINING_DOCUMENTS = 20_000
 #: Words that no rule matches, taken from each of these documents as counter-examples, at most; a pseudo-random
@@ -67,6 +70,11 @@ def windows(texts: list[tuple[str, int]]) -> np.ndarray:
     return codes
 
 
+def looks(start: int, end: int) -> range:
+    """Where the network looks at a candidate: at its start, and at further places if it is long."""
+    return range(start, start + 1 if end + AFTER <= start + WITHIN else end + AFTER - VIEW + STEP, STEP)
+
+
 @dataclass
 class CharNetwork:
     """Character embedding, one convolution, maximum over positions, and a logistic output."""
@@ -193,9 +201,13 @@ def find_secrets(docs: DataFrame, network: CharNetwork, text: str = "text", drop
             rows = texts.to_pylist()
             spans = [rule_spans(t) if t else [] for t in rows]
             open_runs = [(i, a, b) for i, t in enumerate(rows) if t for a, b in candidates(t, spans[i])]
-            likely = network.probability(windows([(rows[i], a) for i, a, _ in open_runs])) >= network.threshold
-            for (i, a, b), yes in zip(open_runs, likely, strict=True):
-                if yes:
+            places = [(i, a, at) for i, a, b in open_runs for at in looks(a, b)]
+            codes = windows([(rows[i], at) for i, _, at in places])
+            first = np.array([a == at for _, a, at in places], bool)
+            codes[~first, :BEFORE] = codes[~first, BEFORE + VIEW :] = 0
+            highest = np.maximum.reduceat(network.probability(codes), np.flatnonzero(first)) if places else []
+            for (i, a, b), score in zip(open_runs, highest, strict=True):
+                if score >= network.threshold:
                     spans[i].append((a, b, LEARNED))
             found = [[{"kind": k, "start": a, "end": b} for a, b, k in sorted(s, key=lambda x: (x[0], kinds.index(x[2])))] for s in spans]
             return [pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))]
