@@ -74,6 +74,14 @@ def test_counter_examples_from_the_whole_text(spark):
     assert places[0] < 500 <= places[-1]
 
 
+def test_training_findings_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "TRAINING_FINDINGS", 500)
+    sums = "\n".join([f"{HEX}  file-number-{i}" for i in range(2000)])  # a made-up checksum list
+    found = secrets.rule_findings(spark.createDataFrame([(i, sums) for i in range(5)], "doc_id long, text string"))
+    counts = {r.secret: r["count"] for r in found.groupBy("secret").count().collect()}
+    assert 400 < counts[1] < 600 and counts[0] == 5 * secrets.COUNTER_EXAMPLES
+
+
 def test_redaction(spark):
     spans = "array<struct<kind string, start int, end int>>"
     rows = [("abcdefgh", [("a", 1, 4), ("b", 2, 3), ("b", 3, 5)]), ("é🙂x", [("a", 1, 2)]), ("ab", []), (None, [])]

@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.llm.tasks import add_columns, small_or_shuffled
+from tickwarden.llm.tasks import add_columns, saved, small_or_shuffled
 
 #: The rules in the order in which equal starts are listed. Lengths are checked on the whole match.
 RULES = {
@@ -41,6 +41,9 @@ TRAINING_DOCUMENTS = 20_000
 #: Words that no rule matches, taken from each of these documents as counter-examples, at most; a pseudo-random
 #: choice by position, so that all parts of long texts are represented.
 COUNTER_EXAMPLES = 8
+#: About so many secrets, and as many counter-examples, are collected for training at most; a pseudo-random choice
+#: by document and position, as single documents can hold any number of them.
+TRAINING_FINDINGS = 200_000
 LEAST_RECALL = 0.98
 
 
@@ -165,7 +168,8 @@ def _counter_examples(text: str, spans: list[tuple[int, int, str]]) -> list[int]
 def rule_findings(docs: DataFrame) -> DataFrame:
     """Findings labelled by the rules: the values they match are secrets, other long words and numbers aren't.
 
-    Taken from at most TRAINING_DOCUMENTS documents, with up to COUNTER_EXAMPLES others from each; `text` is cut to what the network sees.
+    Taken from at most TRAINING_DOCUMENTS documents, with up to COUNTER_EXAMPLES others from each, and bounded by
+    TRAINING_FINDINGS; `text` is cut to what the network sees.
     """
 
     def start():
@@ -175,14 +179,19 @@ def rule_findings(docs: DataFrame) -> DataFrame:
                 spans = rule_spans(text or "")
                 values = [RULES["assign"].match(text, a).start(1) if kind == "assign" else a for a, _, kind in spans]
                 starts = [(a, 1) for a in values] + [(a, 0) for a in _counter_examples(text or "", spans)]
-                found.append([{"text": text[max(0, a - BEFORE) : a + WITHIN], "start": min(a, BEFORE), "secret": y} for a, y in starts])
-            return [pa.array(found, pa.list_(pa.struct([("text", pa.string()), ("start", pa.int32()), ("secret", pa.int32())])))]
+                found.append([{"text": text[max(0, a - BEFORE) : a + WITHIN], "start": min(a, BEFORE), "secret": y, "at": a} for a, y in starts])
+            return [pa.array(found, pa.list_(pa.struct([("text", pa.string()), ("start", pa.int32()), ("secret", pa.int32()), ("at", pa.int32())])))]
 
         return find
 
     ids = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCUMENTS)
-    chosen = docs.select("doc_id", "text").join(small_or_shuffled(ids), "doc_id").select("text")
-    return add_columns(chosen, "text", "found array<struct<text string, start int, secret int>>", start, drop=("text",)).selectExpr("inline(found)")
+    chosen = docs.select("doc_id", "text").join(small_or_shuffled(ids), "doc_id")
+    found = add_columns(chosen, "text", "found array<struct<text string, start int, secret int, at int>>", start, drop=("text",))
+    found = saved(found.selectExpr("doc_id", "inline(found)"), "findings")
+    for secret, count in found.groupBy("secret").count().collect():
+        if count > TRAINING_FINDINGS:
+            found = found.where(f"secret <> {secret} or pmod(xxhash64(doc_id, at), {count}) < {TRAINING_FINDINGS}")
+    return found.select("text", "start", "secret")
 
 
 def find_secrets(docs: DataFrame, network: CharNetwork, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
