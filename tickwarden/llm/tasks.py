@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +33,37 @@ def small_or_shuffled(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def sent_to_tasks(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Broadcast a value and return the function that reads it inside tasks.
+
+    The value's class travels along. A plain broadcast would only name it, and workers without a copy of
+    this package couldn't read it.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
+
+
+def about(rows: DataFrame, most: int, key: str) -> DataFrame:
+    """All rows if they are at most so many, else a pseudo-random choice of about that number by a key."""
+    count = rows.count()
+    return rows if count <= most else rows.where(F.pmod(F.xxhash64(key), F.lit(count)) < most)
+
+
+#: Whole components beyond this size count as this, so that sums of their products stay exact.
+LARGEST_COMPONENT = 2.0**27
+
+
+def whole_components(vector: str, factor: int) -> Column:
+    """floor(factor * x) for each component x, as array<int>; null for a null vector or one with a component that is null or not finite."""
+    limited = f"greatest(least({factor} * double(x), {LARGEST_COMPONENT}D), -{LARGEST_COMPONENT}D)"
+    return F.expr(f"if(forall({vector}, x -> x is not null and abs(x) < double('infinity')), transform({vector}, x -> int(floor({limited}))), null)")
+
+
+def matrix(column: pa.Array, size: int) -> np.ndarray:
+    """The rows of a list column, each of the given length, as an array of doubles."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), size)
+
+
 def add_columns(
     rows: DataFrame, text: str, columns: str, start: Callable[[], Callable[[pa.Array], Sequence]], drop: Sequence[str] = ()
 ) -> DataFrame:
