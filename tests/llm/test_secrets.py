@@ -83,10 +83,19 @@ def test_training_findings_are_bounded(spark, monkeypatch):
 
 
 def test_redaction(spark):
-    spans = "array<struct<kind string, start int, end int>>"
-    rows = [("abcdefgh", [("a", 1, 4), ("b", 2, 3), ("b", 3, 5)]), ("é🙂x", [("a", 1, 2)]), ("ab", []), (None, [])]
-    got = spark.createDataFrame(rows, f"t string, s {spans}").select(secrets.redacted("t", "s").alias("r")).collect()
-    assert [r.r for r in got] == ["a[SECRET]fgh", "é[SECRET]x", "ab", None]
+    rows = [("abcdefgh", [(1, 4, "a"), (2, 3, "b"), (3, 5, "b")]), ("é🙂x", [(1, 2, "a")]), ("ab", []), ("abcd", [(0, 2, "a"), (2, 4, "b")])]
+    assert [secrets.redact(*row) for row in rows] == ["a[SECRET]fgh", "é[SECRET]x", "ab", "[SECRET][SECRET]"]
+    docs = spark.createDataFrame([(f"see {HEX} here", 1), (None, 2), ("", 3)], "text string, Redacted int")
+    found = secrets.find_secrets(docs, secrets.CharNetwork(), redacted=True)
+    assert [r.redacted for r in found.collect()] == ["see [SECRET] here", None, ""]
+
+
+def test_candidates_beside_many_spans():
+    text = "\n".join(f"{HEX}  name-of-file-number-{i}" for i in range(40_000))  # a made-up checksum list
+    spans = secrets.rule_spans(text)
+    found = secrets.candidates(text, spans)
+    assert len(spans) == len(found) == 40_000 and text[slice(*found[7])] == "name-of-file-number-7"
+    assert secrets.candidates("x1" * 20, [(5, 9, "hex")]) == [] and secrets.candidates("x1" * 20, [(0, 0, "hex"), (40, 50, "hex")]) == [(0, 40)]
 
 
 def test_no_findings(spark):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.llm.bytetext import ALPHANUMERIC, blocks, word_hashes
-from tickwarden.llm.tasks import add_columns, saved
+from tickwarden.llm.tasks import add_columns, saved, sent_to_tasks
 
 WINDOW_WORDS = 10
 #: Windows whose index is sent to every executor at once (about 130 bytes each); more take further passes.
@@ -126,7 +126,6 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text
     and repeated ones count once. Input columns named like the new ones are replaced, others kept,
     except those in `drop`.
     """
-    context = docs.sparkSession.sparkContext
     named = items.select(F.col("item_id").cast("string").alias("item"), "text").where("item is not null")
     windows = saved(item_windows(named), "item-windows")
     passes = max(1, -(-windows.count() // PASS_WINDOWS))
@@ -137,10 +136,10 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text
         if part:
             words = np.unique(np.array([w for _, ws in part for w in ws], np.int64))
             index = WindowIndex(part, words, word_counts(docs.select(F.col(text).alias("text")), words))
-        shared = context.broadcast(index)
+        read = sent_to_tasks(docs.sparkSession, index)
 
-        def start(shared=shared):
-            index = shared.value
+        def start(read=read):
+            index = read()
             return lambda texts: _find(index, texts)
 
         columns = f"n_words long, hit_words_{i} array<int>, items_{i} array<string>"

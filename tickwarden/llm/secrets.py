@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.llm.tasks import add_columns, saved, small_or_shuffled
+from tickwarden.llm.tasks import about, add_columns, saved, sent_to_tasks, small_or_shuffled
 
 #: The rules in the order in which equal starts are listed. Lengths are checked on the whole match.
 RULES = {
@@ -36,7 +36,7 @@ BEFORE, WITHIN = 24, 56
 #: If that doesn't show a candidate's end and AFTER more characters, it also looks at VIEW characters every STEP,
 #: without those around them: plain words beside a key would hide it.
 AFTER, VIEW, STEP = 8, 24, 12
-#: Documents that findings are taken from, at most; a pseudo-random choice by document id.
+#: Documents that findings are taken from, about; if there are more, a pseudo-random choice by document id.
 TRAINING_DOCUMENTS = 20_000
 #: Words that no rule matches, taken from each of these documents as counter-examples, at most; a pseudo-random
 #: choice by position, so that all parts of long texts are represented.
@@ -60,7 +60,9 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
 def candidates(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
     """Runs of key characters that touch none of the given spans."""
     runs = [m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
-    return [(a, b) for a, b in runs if not any(a < end and start < b for start, end, _ in spans)]
+    reach = np.maximum.accumulate([0, *(end for _, end, _ in spans)])  # how far the spans up to each one go
+    before = np.searchsorted([start for start, _, _ in spans], [b for _, b in runs], "left")
+    return [(a, b) for (a, b), i in zip(runs, before, strict=True) if reach[i] <= a]
 
 
 def windows(texts: list[tuple[str, int]]) -> np.ndarray:
@@ -168,7 +170,7 @@ def _counter_examples(text: str, spans: list[tuple[int, int, str]]) -> list[int]
 def rule_findings(docs: DataFrame) -> DataFrame:
     """Findings labelled by the rules: the values they match are secrets, other long words and numbers aren't.
 
-    Taken from at most TRAINING_DOCUMENTS documents, with up to COUNTER_EXAMPLES others from each, and bounded by
+    Taken from about TRAINING_DOCUMENTS documents, with up to COUNTER_EXAMPLES others from each, and bounded by
     TRAINING_FINDINGS; `text` is cut to what the network sees.
     """
 
@@ -184,7 +186,7 @@ def rule_findings(docs: DataFrame) -> DataFrame:
 
         return find
 
-    ids = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCUMENTS)
+    ids = about(docs.where("doc_id is not null").select("doc_id"), TRAINING_DOCUMENTS, "doc_id")
     chosen = docs.select("doc_id", "text").join(small_or_shuffled(ids), "doc_id")
     found = add_columns(chosen, "text", "found array<struct<text string, start int, secret int, at int>>", start, drop=("text",))
     found = saved(found.selectExpr("doc_id", "inline(found)"), "findings")
@@ -194,17 +196,28 @@ def rule_findings(docs: DataFrame) -> DataFrame:
     return found.select("text", "start", "secret")
 
 
-def find_secrets(docs: DataFrame, network: CharNetwork, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
+def redact(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with each span, given by start, replaced by [SECRET]; overlapping spans become one."""
+    parts, done = [], 0
+    for start, end, _ in spans:
+        if start >= done:
+            parts += text[done:start], "[SECRET]"
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def find_secrets(docs: DataFrame, network: CharNetwork, text: str = "text", drop: tuple[str, ...] = (), redacted: bool = False) -> DataFrame:
     """Append `secrets`: kind, start and end (in characters, end exclusive) of each span, by start.
 
     Kinds are those of RULES, and LEARNED for spans that only the network found. Null and empty texts
-    have none. A column of the same name is replaced, other columns are kept, except those in `drop`.
+    have none. If asked for, `redacted` holds the text without its secrets, null for a null text.
+    Columns named like the new ones are replaced, other columns are kept, except those in `drop`.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    read = sent_to_tasks(docs.sparkSession, network)
     kinds = [*RULES, LEARNED]
 
     def start():
-        network = shared.value
+        network = read()
 
         def find(texts: pa.Array) -> list[pa.Array]:
             rows = texts.to_pylist()
@@ -218,24 +231,17 @@ def find_secrets(docs: DataFrame, network: CharNetwork, text: str = "text", drop
             for (i, a, b), score in zip(open_runs, highest, strict=True):
                 if score >= network.threshold:
                     spans[i].append((a, b, LEARNED))
-            found = [[{"kind": k, "start": a, "end": b} for a, b, k in sorted(s, key=lambda x: (x[0], kinds.index(x[2])))] for s in spans]
-            return [pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))]
+            spans = [sorted(s, key=lambda x: (x[0], kinds.index(x[2]))) for s in spans]
+            found = [[{"kind": k, "start": a, "end": b} for a, b, k in s] for s in spans]
+            new = [pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))]
+            if redacted:
+                new.append(pa.array([t and redact(t, s) for t, s in zip(rows, spans, strict=True)], pa.string()))
+            return new
 
         return find
 
-    return add_columns(docs, text, "secrets array<struct<kind string, start int, end int>>", start, drop)
-
-
-def redacted(text: str, secrets: str) -> Column:
-    """The text with each span of a `secrets` column replaced by [SECRET]; overlapping spans become one."""
-    step = F.expr(
-        f"""aggregate({secrets}, named_struct('at', 0, 'text', ''), (done, s) -> named_struct(
-            'at', greatest(done.at, s.end),
-            'text', if(s.start < done.at, done.text, concat(done.text, substring({text}, done.at + 1, s.start - done.at), '[SECRET]'))))"""
-    )
-    return F.when(F.size(secrets) == 0, F.col(text)).otherwise(
-        F.concat(step["text"], F.expr(f"substring({text}, aggregate({secrets}, 0, (a, s) -> greatest(a, s.end)) + 1)"))
-    )
+    columns = "secrets array<struct<kind string, start int, end int>>" + ", redacted string" * redacted
+    return add_columns(docs, text, columns, start, drop)
 
 
 def _joined(spans: str) -> Column:

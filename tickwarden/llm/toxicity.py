@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.llm.bytetext import ALPHANUMERIC, blocks, byte_class, prefix_hashes, span_hashes, utf8, words
-from tickwarden.llm.tasks import add_columns, saved, small_or_shuffled
+from tickwarden.llm.tasks import about, add_columns, saved, sent_to_tasks, small_or_shuffled
 
-#: Labelled documents that the model is fitted on, at most; a pseudo-random choice by document id.
+#: Labelled documents that the model is fitted on, about; if there are more, a pseudo-random choice by document id.
 TRAINING_DOCUMENTS = 20_000
 #: A document with at least this probability counts as toxic.
 TOXIC = 0.3
@@ -145,10 +145,10 @@ def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text", d
     Null texts and texts without words score 0 and have no sentences. Columns named like the new ones
     are replaced, other columns kept, except those in `drop`.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    read = sent_to_tasks(docs.sparkSession, model)
 
     def start():
-        model = shared.value
+        model = read()
 
         def score(texts: pa.Array) -> list[pa.Array]:
             data, found = split(texts)
@@ -171,13 +171,9 @@ def held_out(id: str = "doc_id") -> Column:
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on at most TRAINING_DOCUMENTS of the labelled documents that aren't held out."""
-    chosen = (
-        labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
-        .select("doc_id", "toxic")
-        .orderBy(F.xxhash64("doc_id"), "toxic")
-        .limit(TRAINING_DOCUMENTS)
-    )
+    """Train on about TRAINING_DOCUMENTS of the labelled documents that aren't held out, or on all if they are fewer."""
+    usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "toxic")
+    chosen = about(usable, TRAINING_DOCUMENTS, "doc_id")
     return train(saved(docs.select("doc_id", "text").join(small_or_shuffled(chosen), "doc_id"), "toxicity-labels"))
 
 
