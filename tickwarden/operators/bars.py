@@ -154,7 +154,7 @@ def forecast_next_close(published: DataFrame, half_life: float = 20.0) -> DataFr
 
 
 def partial_daily_bars(passing_events: DataFrame) -> DataFrame:
-    """Mergeable daily-bar partials: open/close with their ordering keys, high, low, count.
+    """Mergeable daily-bar partials of each run: open/close with their ordering keys, high, low, count.
 
     Partials of disjoint event sets combine with ``combine_daily_bars`` to the
     same bars as ``ticks_to_daily_bars`` over their union.
@@ -163,7 +163,7 @@ def partial_daily_bars(passing_events: DataFrame) -> DataFrame:
     ev = passing_events.select("symbol", "price", "run_id", F.col("seq").cast("bigint").alias("seq"), t.alias("t"))
     ev = ev.filter(F.col("t").isNotNull())
     key = F.struct("t", "run_id", "seq")
-    return ev.groupBy("symbol", F.to_date("t").alias("day")).agg(
+    return ev.groupBy("run_id", "symbol", F.to_date("t").alias("day")).agg(
         F.min(key).alias("open_key"),
         F.min_by("price", key).alias("open"),
         F.max(key).alias("close_key"),

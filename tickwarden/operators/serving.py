@@ -83,6 +83,26 @@ def upsert_latest(snapshot: DataFrame, passing_events: DataFrame) -> DataFrame:
     return latest_by_key(candidates, ["symbol"], ["run_id", "seq"]).select(*SERVED_COLUMNS)
 
 
+def serve_after_review(
+    served: DataFrame, snapshot: DataFrame, passing_events: DataFrame, reviewed: DataFrame, others: DataFrame
+) -> DataFrame:
+    """The serving table after the runs in ``reviewed`` (run_id) were judged again.
+
+    ``passing_events`` are those of newly judged runs, ``others`` the passing events of all runs that keep their
+    verdict, and ``snapshot`` is what was served before any of them. Rows that came from a reviewed run go. Only
+    if that leaves a symbol with nothing as new to serve, the other runs are searched for its next best event.
+    """
+    reviewed = reviewed.select("run_id").distinct()
+    lost = served.join(reviewed, "run_id", "left_semi").select("symbol", F.col("run_id").alias("_lost"))
+    table = upsert_latest(served.join(reviewed, "run_id", "left_anti"), passing_events)
+    older = F.col("run_id").isNull() | (F.col("run_id") < F.col("_lost"))
+    orphans = lost.join(table.select("symbol", "run_id"), "symbol", "left").filter(older).select("symbol")
+    if orphans.isEmpty():
+        return table
+    found = others.join(orphans, "symbol", "left_semi")
+    return upsert_latest(table.unionByName(snapshot.select(*SERVED_COLUMNS).join(orphans, "symbol", "left_semi").select(*SERVED_COLUMNS)), found)
+
+
 def serve_decimal_prices(served: DataFrame, symbols: list[str]) -> DataFrame:
     """Served rows for a list of symbols; each is stripped and upper-cased first.
 
