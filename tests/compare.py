@@ -16,6 +16,8 @@ TABLES = (
     "invocations",
     "latest_snapshot",
     "ohlc_published",
+    "quote_polls",
+    "price_lookups",
 )
 
 

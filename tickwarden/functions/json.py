@@ -24,7 +24,7 @@ def parse_object(line: Column) -> Column:
     whole = F.concat(F.lit('{"_line":'), line, F.lit(',"_end":1}'))
     parsed = F.from_json(whole, OBJECT_SCHEMA, {"allowSingleQuotes": "false"})
     value = lambda p: F.when(
-        (F.size(p) == 2) & F.map_contains_key(p, "_end") & F.schema_of_variant(p["_line"]).startswith("OBJECT<"),
+        (F.size(p) == 2) & F.map_contains_key(p, "_end"),
         F.try_variant_get(p["_line"], "$", OBJECT_SCHEMA),
     )
     return F.transform(F.array(parsed), value)[0]

@@ -111,6 +111,28 @@ def reconcile_ticks_with_bars(tick_bars: DataFrame, published: DataFrame) -> Dat
     )
 
 
+def complete_history(published: DataFrame, tick_bars: DataFrame) -> DataFrame:
+    """Published bars, and on weekdays without one the bar rolled up from ticks; ``origin`` tells them apart.
+
+    Bars are taken whole. Tick bars have no volume, since events carry no size, and are in USD, the only
+    currency that trusted events have.
+    """
+    columns = ("symbol", "date", "open", "high", "low", "close", "volume", "currency")
+    provided = published.select(*columns, F.lit("provider").alias("origin"))
+    ticks = tick_bars.filter(F.weekday("day") < 5).select(
+        "symbol",
+        F.col("day").alias("date"),
+        "open",
+        "high",
+        "low",
+        "close",
+        F.lit(None).cast("bigint").alias("volume"),
+        F.lit("USD").alias("currency"),
+        F.lit("ticks").alias("origin"),
+    )
+    return provided.unionByName(ticks.join(published.select("symbol", "date"), ["symbol", "date"], "left_anti").select(*provided.columns))
+
+
 def next_weekday(d: F.Column) -> F.Column:
     wd = F.weekday(d)
     return F.when(wd == 4, F.date_add(d, 3)).when(wd == 5, F.date_add(d, 2)).otherwise(F.date_add(d, 1))

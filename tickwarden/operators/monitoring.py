@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.functions.text import clean_upper
 from tickwarden.sources.quotes import ERROR_STATUSES
 
 RAW_WRITE = "StorageRawWriteCount"
@@ -123,6 +124,29 @@ def quarantine_summary(run_log: DataFrame) -> DataFrame:
     )
 
 
+def poll_coverage(polls: DataFrame, classified: DataFrame, summary: DataFrame) -> DataFrame:
+    """What each poller run delivered of the symbols it was configured for.
+
+    ``polls`` has run_id and symbols, ``classified`` the responses with run_id, symbol, seq and status. A symbol's
+    ``outcome`` is 'ok' if any response was, else that of its first response, or 'missing'. It was ``published``
+    only if its whole run passed, and must be polled again unless this or a later run published it.
+    """
+    asked = polls.select("run_id", F.explode("symbols").alias("symbol")).select("run_id", clean_upper(F.col("symbol")).alias("symbol"))
+    asked = asked.filter(F.col("symbol") != "").distinct()
+    first = F.min_by("status", F.struct((F.col("status") != "ok").alias("failed"), "seq"))
+    answers = classified.groupBy("run_id", "symbol").agg(first.alias("outcome"))
+    passed = summary.filter(F.col("quality") == "PASS").select("run_id", F.lit(True).alias("_passed"))
+    rows = asked.join(answers, ["run_id", "symbol"], "left").join(passed, "run_id", "left").select(
+        "run_id",
+        "symbol",
+        F.coalesce("outcome", F.lit("missing")).alias("outcome"),
+        (F.col("outcome").eqNullSafe("ok") & F.col("_passed").isNotNull()).alias("published"),
+    )
+    last = rows.filter("published").groupBy("symbol").agg(F.max("run_id").alias("_last"))
+    again = F.coalesce(F.col("_last") < F.col("run_id"), F.lit(True))
+    return rows.join(last, "symbol", "left").select("run_id", "symbol", "outcome", "published", again.alias("poll_again"))
+
+
 def _epoch_seconds(ts: str) -> int:
     return int(datetime.fromisoformat(ts.replace("Z", "+00:00")).astimezone(timezone.utc).timestamp())
 

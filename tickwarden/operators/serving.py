@@ -123,6 +123,38 @@ def price_as_of(snapshot: DataFrame, passing_events: DataFrame, first_landed: Da
     return upsert_latest(snapshot, passing_events.join(landed, "run_id", "inner"))
 
 
+def prices_at(lookups: DataFrame, snapshot: DataFrame, passing_events: DataFrame, first_landed: DataFrame) -> DataFrame:
+    """What was served for each lookup's symbol when it asked: the row that ``price_as_of`` gives for that instant.
+
+    ``lookups`` has lookup_id, symbol and asked_at; the other inputs are those of ``price_as_of``. All instants are
+    answered in one pass: a run's newest event of a symbol counts from the run's landing, and the greatest one
+    so far is served. The running maximum is taken within each hour of a symbol, and over the hours on a table of
+    one row each, so no task holds the whole history of a symbol.
+    """
+    served = F.struct("run_id", "seq", "price", "ts_market", "ts_ingest")
+    runs = passing_events.groupBy("run_id", "symbol").agg(F.max("seq").alias("seq"))
+    newest = typed_events(passing_events.join(runs, ["run_id", "symbol", "seq"])).join(first_landed, "run_id")
+    hour = lambda ts: F.date_trunc("hour", ts).alias("_hour")
+    events = newest.select("symbol", F.col("first_landed").alias("_at"), hour("first_landed"), served.alias("_row"))
+    asked = lookups.select(clean_upper(F.col("symbol")).alias("symbol"), F.col("asked_at").alias("_at"), hour("asked_at"), "lookup_id")
+
+    both = events.unionByName(asked, allowMissingColumns=True)
+    within = Window.partitionBy("symbol", "_hour").orderBy("_at")  # rows of the same instant see each other
+    hours = both.groupBy("symbol", "_hour").agg(F.max("_row").alias("_last"))
+    earlier = Window.partitionBy("symbol").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = hours.select(F.col("symbol").alias("_of"), F.col("_hour").alias("_in"), F.max("_last").over(earlier).alias("_before"))
+    start = snapshot.select("symbol", served.alias("_start"))
+    found = (
+        both.withColumn("_now", F.max("_row").over(within))
+        .filter(F.col("lookup_id").isNotNull())
+        .join(before, F.col("symbol").eqNullSafe(F.col("_of")) & (F.col("_hour") == F.col("_in")))
+        .join(start, "symbol", "left")
+        .withColumn("_row", F.greatest("_now", "_before", "_start"))
+    )
+    age = F.floor((F.unix_micros("_at") - F.unix_micros("_row.ts_ingest")) / F.lit(1_000_000)).cast("bigint")
+    return found.select("lookup_id", "symbol", "_row.price", "_row.ts_market", "_row.run_id", "_row.seq", age.alias("age_seconds"))
+
+
 def symbol_staleness(served: DataFrame, now: str, max_age_seconds: int) -> DataFrame:
     """Age of each served symbol's latest ingest relative to ``now``; stale above ``max_age_seconds``."""
     micros = F.unix_micros(F.to_timestamp(F.lit(now))) - F.unix_micros(F.col("ts_ingest"))

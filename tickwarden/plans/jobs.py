@@ -23,6 +23,7 @@ from tickwarden.plans.flows import BarFlow, MonitorFlow, PriceFlow, QuoteFlow
 from tickwarden.session import ensure_checkpoint_dir, work_dir
 from tickwarden.sources.landing import distinct_lines
 from tickwarden.sources.quotes import classify_quote_responses as classify_responses
+from tickwarden.sources.tables import read_table
 
 # Alarm evaluation range and the job parameters the reports use by default.
 ALARM_START = "2025-11-03T00:00:00Z"
@@ -284,6 +285,12 @@ def price_as_of(spark: SparkSession, root: str) -> DataFrame:
     return serving.price_as_of(flow.snapshot, flow.passing, flow.first_landed, AS_OF)
 
 
+def lookup_audit(spark: SparkSession, root: str) -> DataFrame:
+    """For every past price lookup the price that was being served at that moment, and its age."""
+    flow = PriceFlow(spark, root)
+    return serving.prices_at(read_table(spark, root, "price_lookups"), flow.snapshot, flow.passing, flow.first_landed)
+
+
 def symbol_staleness(spark: SparkSession, root: str) -> DataFrame:
     return serving.symbol_staleness(PriceFlow(spark, root).served, STALE_NOW, STALE_AFTER_SECONDS)
 
@@ -395,6 +402,15 @@ def symbol_overview(spark: SparkSession, root: str) -> DataFrame:
     return reports.symbol_overview(PriceFlow(spark, root).served, BarFlow(spark, root).merged)
 
 
+def complete_bar_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the bar history with its gaps filled from trusted price events, partitioned by month."""
+    ensure_checkpoint_dir(spark)
+    history = bars.complete_history(BarFlow(spark, root).merged, bars.ticks_to_daily_bars(PriceFlow(spark, root).passing))
+    path = f"{work_dir(spark, 'complete_bar_history')}/analytics/complete_history"
+    zones.write_table(history.withColumn("month", F.date_format("date", "yyyy-MM")), path, ["month"])
+    return spark.read.parquet(path).drop("month")
+
+
 def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
     return bars.bar_revisions(BarFlow(spark, root).versions)
 
@@ -439,7 +455,7 @@ def daily_ohlc_load(spark: SparkSession, root: str) -> DataFrame:
     loads = b.valid_loads.persist()
     zones.write_runs(
         spark,
-        b.landed.select("run_id", "seq", "landed_at", "payload").join(loads.select("run_id"), "run_id", "left_semi"),
+        distinct_lines(b.landed).select("run_id", "seq", "landed_at", "payload").join(loads.select("run_id"), "run_id", "left_semi"),
         f"{out}/raw/prices_daily",
         fmt="json",
     )
@@ -529,6 +545,17 @@ def response_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.response_status_counts(QuoteFlow(spark, root).classified)
 
 
+def poll_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """What poller runs failed to deliver; also writes the list of symbols to poll again."""
+    ensure_checkpoint_dir(spark)
+    flow, out = QuoteFlow(spark, root), work_dir(spark, "poll_coverage")
+    coverage = monitoring.poll_coverage(read_table(spark, root, "quote_polls"), flow.classified, flow.summary)
+    zones.write_table(coverage, f"{out}/coverage")
+    coverage = spark.read.parquet(f"{out}/coverage")
+    zones.write_table(coverage.filter("poll_again").select("symbol").distinct(), f"{out}/poll_again")
+    return coverage
+
+
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return QuoteFlow(spark, root).summary
 

@@ -972,6 +972,53 @@ SELECT run_id, count(*) FILTER (g.message = 'PASS') AS n_curated, count(*) FILTE
 FROM norm n JOIN gate g USING (run_id) GROUP BY run_id, g.message
 """
 
+# The price served for each lookup's symbol at the moment of asking: a run counts from its first landing.
+LOOKUP_AUDIT_SQL = f"""
+WITH {_TRUSTED},
+landed AS (SELECT run_id, min(landed_at) AS since FROM price_events GROUP BY run_id),
+cands AS (
+  SELECT symbol, price, timezone('UTC', ts_market) AS ts_market, timezone('UTC', ts_ingest) AS ts_ingest, run_id, seq,
+         TIMESTAMPTZ '1900-01-01 00:00:00+00' AS since FROM latest_snapshot
+  UNION ALL
+  SELECT symbol, TRY_CAST(price AS DECIMAL(38, 18)), {_iso_ts('ts_market')}, {_iso_ts('ts_ingest')}, run_id, seq, since
+  FROM passing JOIN landed USING (run_id)
+),
+asked AS (SELECT lookup_id, upper({_strip('symbol')}) AS symbol, asked_at FROM price_lookups),
+served AS (
+  SELECT lookup_id, max(struct_pack(run_id := c.run_id, seq := c.seq, price := c.price, ts_market := c.ts_market, ts_ingest := c.ts_ingest)) AS v
+  FROM asked a JOIN cands c ON c.symbol = a.symbol AND c.since <= a.asked_at GROUP BY lookup_id
+)
+SELECT lookup_id, symbol, v.price AS price, v.ts_market AS ts_market, v.run_id AS run_id, v.seq::BIGINT AS seq,
+       floor((epoch_us(timezone('UTC', asked_at)) - epoch_us(v.ts_ingest)) / 1000000)::BIGINT AS age_seconds
+FROM asked LEFT JOIN served USING (lookup_id)
+"""
+
+# Published bars, and tick bars for weekdays without one.
+COMPLETE_BAR_HISTORY_SQL = f"""
+WITH provided AS ({MERGE_DAILY_BARS_SQL}), ticks AS ({TICKS_TO_DAILY_BARS_SQL})
+SELECT symbol, date, open, high, low, close, volume, currency, 'provider' AS origin FROM provided
+UNION ALL
+SELECT symbol, day, open, high, low, close, NULL, 'USD', 'ticks' FROM ticks t
+WHERE isodow(day) < 6 AND NOT EXISTS (SELECT 1 FROM provided p WHERE p.symbol = t.symbol AND p.date = t.day)
+"""
+
+# What each poller run delivered of its configured symbols, and which must be polled again.
+POLL_COVERAGE_SQL = f"""
+WITH {_QUOTE_SUMMARY},
+asked AS (
+  SELECT DISTINCT run_id, upper({_strip('s')}) AS symbol FROM (SELECT run_id, unnest(symbols) AS s FROM quote_polls) WHERE {_strip('s')} <> ''
+),
+answers AS (
+  SELECT run_id, upper({_strip('symbol')}) AS symbol, bool_or(status = 'ok') AS any_ok, arg_min(status, seq) AS first_status FROM qs GROUP BY ALL
+),
+outcomes AS (
+  SELECT a.run_id, a.symbol, CASE WHEN any_ok THEN 'ok' ELSE coalesce(first_status, 'missing') END AS outcome,
+         coalesce(any_ok AND quality = 'PASS', false) AS published
+  FROM asked a LEFT JOIN answers USING (run_id, symbol) LEFT JOIN summary s ON s.run_id = a.run_id
+)
+SELECT *, NOT EXISTS (SELECT 1 FROM outcomes l WHERE l.symbol = o.symbol AND l.run_id >= o.run_id AND l.published) AS poll_again FROM outcomes o
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for the jobs whose result the SQL states."""
@@ -1037,4 +1084,7 @@ def reference_sql() -> dict[str, str]:
         "bar_features": BAR_FEATURES_SQL,
         "symbol_overview": SYMBOL_OVERVIEW_SQL,
         "incremental_price_ingest": INCREMENTAL_PRICE_INGEST_SQL,
+        "lookup_audit": LOOKUP_AUDIT_SQL,
+        "complete_bar_history": COMPLETE_BAR_HISTORY_SQL,
+        "poll_coverage": POLL_COVERAGE_SQL,
     }

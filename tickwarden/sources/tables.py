@@ -13,6 +13,8 @@ TABLES = (
     "invocations",
     "latest_snapshot",
     "ohlc_published",
+    "quote_polls",
+    "price_lookups",
 )
 
 
