@@ -82,18 +82,13 @@ def load_candidates(curated: DataFrame, loads: DataFrame) -> DataFrame:
     """Curated bars of each valid load inside its symbols and window, bad dates kept.
 
     A row is kept when its symbol is requested and its date is null, is not a
-    real YYYY-MM-DD day, or is a weekday inside the window. The join is on
-    run_id against one small row per load; adaptive execution broadcasts it when
-    its measured size allows.
+    real YYYY-MM-DD day, or is a weekday inside the window. The join is on run and
+    symbol, against one small row for each requested symbol.
     """
     day = real_day(F.col("date"))
     in_window = (day >= F.col("window_start")) & (day <= F.col("window_end")) & (F.weekday(day) < 5)
-    keep = F.array_contains(F.col("req_symbols"), F.col("symbol")) & (day.isNull() | in_window)
-    return (
-        curated.join(loads.select("run_id", "mode", "window_start", "window_end", "req_symbols"), "run_id")
-        .filter(keep)
-        .drop("window_start", "window_end", "req_symbols")
-    )
+    asked = loads.select("run_id", "mode", "window_start", "window_end", F.explode(F.array_distinct("req_symbols")).alias("symbol"))
+    return curated.join(asked, ["run_id", "symbol"]).filter(day.isNull() | in_window).select(*curated.columns, "mode")
 
 
 def load_coverage(loads: DataFrame, grid: DataFrame, candidates: DataFrame) -> DataFrame:

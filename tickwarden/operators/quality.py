@@ -83,7 +83,9 @@ def _with_runs(counts: DataFrame, runs: DataFrame | None) -> DataFrame:
     return runs.select("run_id").distinct().join(counts, "run_id", "left")
 
 
-def price_gate_counts(normalized: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+def price_gate_counts(
+    normalized: DataFrame, runs: DataFrame | None = None, currencies: tuple[str, ...] = ALLOWED_CURRENCIES
+) -> DataFrame:
     """Per run: row count, unparseable timestamp counts and one count per expectation."""
     exps = {
         "e_symbol_null": F.col("symbol").isNull(),
@@ -91,7 +93,7 @@ def price_gate_counts(normalized: DataFrame, runs: DataFrame | None = None) -> D
         "e_price_null": F.col("price").isNull(),
         "e_price_range": F.col("price").isNotNull() & (F.col("price") <= 0),
         "e_currency_null": F.col("currency").isNull(),
-        "e_currency_set": F.col("currency").isNotNull() & ~F.col("currency").isin(*ALLOWED_CURRENCIES),
+        "e_currency_set": F.col("currency").isNotNull() & ~F.col("currency").isin(*currencies),
         "e_ts_market_null": F.col("ts_market").isNull(),
         "e_ts_ingest_null": F.col("ts_ingest").isNull(),
     }
@@ -119,13 +121,15 @@ def price_verdict(counts: DataFrame) -> DataFrame:
     return counts.select("run_id", n.cast("bigint").alias("n_rows"), (message == "PASS").alias("ok"), message.alias("message"))
 
 
-def price_quality_gate(normalized: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+def price_quality_gate(
+    normalized: DataFrame, runs: DataFrame | None = None, currencies: tuple[str, ...] = ALLOWED_CURRENCIES
+) -> DataFrame:
     """One verdict per price run: run_id, n_rows, ok, message.
 
     ``runs`` (a DataFrame with run_id) adds runs that delivered no rows, which
     fail with 'No records to validate'.
     """
-    return price_verdict(price_gate_counts(normalized, runs))
+    return price_verdict(price_gate_counts(normalized, runs, currencies))
 
 
 def ohlc_gate_counts(curated: DataFrame, runs: DataFrame | None = None) -> DataFrame:

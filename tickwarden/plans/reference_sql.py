@@ -1019,6 +1019,35 @@ outcomes AS (
 SELECT *, NOT EXISTS (SELECT 1 FROM outcomes l WHERE l.symbol = o.symbol AND l.run_id >= o.run_id AND l.published) AS poll_again FROM outcomes o
 """
 
+# Quarantined runs judged again with euros allowed; a run that passes then is released and may be served.
+_WIDER_GATE = _price_gate("norm", "wider").replace("currency <> 'USD'", "currency NOT IN ('USD', 'EUR')")
+RELEASE_QUARANTINE_SQL = f"""
+WITH {_PRICE_LINES}, {_PRICE_GATE_CTE}, {_WIDER_GATE},
+served AS (
+  SELECT max(v).run_id AS run_id FROM (
+    SELECT symbol, struct_pack(run_id := run_id, seq := seq) AS v FROM latest_snapshot
+    UNION ALL SELECT symbol, struct_pack(run_id := run_id, seq := seq) FROM norm JOIN wider w USING (run_id) WHERE w.message = 'PASS'
+  ) GROUP BY symbol
+)
+SELECT w.run_id, w.message = 'PASS' AS released, w.message, w.n_rows::BIGINT AS n_events,
+       CASE WHEN w.message = 'PASS' THEN (SELECT count(*) FROM served s WHERE s.run_id = w.run_id) ELSE 0 END AS n_served
+FROM wider w JOIN gate g USING (run_id) WHERE g.message <> 'PASS'
+"""
+
+# Runs that hold an event of the wrong source and landed since it went wrong; what was served from them, and is now.
+_WITHDRAWN = """passing AS (
+  SELECT n.* FROM norm n JOIN gate g USING (run_id) WHERE g.message = 'PASS' AND n.run_id NOT IN (
+    SELECT run_id FROM norm WHERE source = 'relay-7' INTERSECT
+    SELECT run_id FROM price_events GROUP BY run_id HAVING min(landed_at) >= TIMESTAMPTZ '2025-12-01 00:00:00+00'))"""
+_WITHOUT_SOURCE_SQL = LATEST_PRICES_SQL.replace(
+    "passing AS (SELECT n.* FROM norm n JOIN gate g USING (run_id) WHERE g.message = 'PASS')", _WITHDRAWN
+)
+WITHDRAW_SOURCE_SQL = f"""
+SELECT b.symbol, b.run_id AS old_run_id, b.price AS old_price, a.run_id AS new_run_id, a.price AS new_price
+FROM ({LATEST_PRICES_SQL}) b LEFT JOIN ({_WITHOUT_SOURCE_SQL}) a USING (symbol)
+WHERE (a.run_id, a.seq) IS DISTINCT FROM (b.run_id, b.seq)
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for the jobs whose result the SQL states."""
@@ -1085,6 +1114,8 @@ def reference_sql() -> dict[str, str]:
         "symbol_overview": SYMBOL_OVERVIEW_SQL,
         "incremental_price_ingest": INCREMENTAL_PRICE_INGEST_SQL,
         "lookup_audit": LOOKUP_AUDIT_SQL,
+        "release_quarantine": RELEASE_QUARANTINE_SQL,
+        "withdraw_source": WITHDRAW_SOURCE_SQL,
         "complete_bar_history": COMPLETE_BAR_HISTORY_SQL,
         "poll_coverage": POLL_COVERAGE_SQL,
     }
