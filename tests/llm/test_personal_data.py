@@ -58,3 +58,19 @@ def test_learned_spans(spark):
 
 def test_no_documents(spark):
     assert pd.find_personal_data(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_candidates_apart_from_base_spans(spark):
+    texts = ["555-123-4567 1.2.3.4 020 555 1234+49 20 555 1234", "12.34.567 1.22.33.444 call 555-123-4567", "+1 555-123-4567 555-123-4567", "555-123-4567"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for r in pd._candidate_spans(rows, "text").collect():
+        base = [(s, e) for _, s, e in _expected(r.text)]
+        found = [m.span() for m in re.finditer(pd.CANDIDATE.replace("\\\\", "\\"), r.text)]
+        apart = [(s, e) for s, e in found if not any(s < b and a < e for a, b in base)]
+        assert [(s.start, s.end) for s in r.spans if s.kind == pd.LEARNED] == apart
+
+
+def test_very_many_matches(spark):
+    text = "1.2.3.4, 555-123-4567 " * 100_000
+    spans = pd._candidate_spans(spark.createDataFrame([(1, text)], "doc_id int, text string"), "text").first().spans
+    assert [s.start for s in spans] == [*range(0, len(text), 22), *range(9, len(text), 22)]

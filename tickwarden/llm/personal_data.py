@@ -59,7 +59,6 @@ SHAPES = {
 }
 CONTEXT_CHARS = 40
 
-
 _NONE = "cast(array() AS array<struct<kind: string, start: int, end: int, m: string, before: string>>)"
 
 
@@ -68,19 +67,50 @@ def _let(name: str, value: str, then: str) -> str:
     return f"transform(array({value}), {name} -> {then})[0]"
 
 
+def _starts(found: str, gaps: str) -> str:
+    """SQL for the position of each match, given the matches and the texts before them.
+
+    An aggregation copies its lists at every step. So they hold numbers only, and the matches are taken in blocks,
+    as many as there are matches in one, with a list for each: many matches in one text then cost little more than few.
+    """
+    lengths = f"zip_with({found}, {gaps}, (m, gap) -> struct(length(gap) AS gap, length(m) AS m))"
+    per_block = f"greatest(int(sqrt(size({found}))), 1)"
+    blocks = f"transform(sequence(1, size({found}), {per_block}), i -> slice(lengths, i, {per_block}))"
+    added = """aggregate(block, struct(blocks.at AS at, cast(array() AS array<int>) AS done),
+        (sum, x) -> struct(sum.at + x.gap + x.m AS at, concat(sum.done, array(sum.at + x.gap)) AS done),
+        sum -> struct(sum.at AS at, concat(blocks.done, array(sum.done)) AS done))"""
+    none = "struct(0 AS at, cast(array() AS array<array<int>>) AS done)"
+    return _let("lengths", lengths, f"aggregate({blocks}, {none}, (blocks, block) -> {added}, blocks -> flatten(blocks.done))")
+
+
 def _spans(text: str, kind: str, pattern: str, holds: str) -> str:
     """SQL for the matches of a pattern as kind, start, end (in characters), match and preceding text.
 
-    The text between matches comes from splitting at the same pattern, and lengths add up to positions.
+    The text between matches comes from splitting at the same pattern, and lengths add up to positions. The
+    preceding text reaches back to the start of the match before at most.
     """
-    placed = f"""aggregate(
-        zip_with(found, slice(split({text}, '{pattern}', -1), 1, size(found)), (m, gap) -> struct(m, length(gap) AS gap)),
-        struct(0 AS at, cast(array() AS array<struct<start: int, m: string>>) AS done),
-        (sum, x) -> struct(sum.at + x.gap + length(x.m) AS at, concat(sum.done, array(struct(sum.at + x.gap AS start, x.m AS m))) AS done)).done"""
-    before = f"substring({text}, greatest(x.start - {CONTEXT_CHARS}, 0) + 1, least(x.start, {CONTEXT_CHARS}))"
-    spans = f"""transform(filter({placed}, x -> {_let("m", "x.m", holds)}),
-        x -> struct('{kind}' AS kind, x.start AS start, x.start + length(x.m) AS end, x.m AS m, {before} AS before))"""
-    return _let("found", f"regexp_extract_all({text}, '{pattern}', 0)", f"if(size(found) = 0, {_NONE}, {spans})")
+    before = f"substring(concat(coalesce(get(found, i - 1), ''), gaps[i]), -{CONTEXT_CHARS})"
+    placed = f"transform(found, (m, i) -> struct('{kind}' AS kind, starts[i] AS start, starts[i] + length(m) AS end, m AS m, {before} AS before))"
+    spans = f"filter({placed}, x -> {_let('m', 'x.m', holds)})"
+    gaps = f"slice(split({text}, '{pattern}', -1), 1, size(found))"
+    some = _let("gaps", gaps, _let("starts", _starts("found", "gaps"), spans))
+    return _let("found", f"regexp_extract_all({text}, '{pattern}', 0)", f"if(size(found) = 0, {_NONE}, {some})")
+
+
+def _apart(more: str, base: str) -> str:
+    """SQL for the candidates of `more` that touch no span of `base`.
+
+    Those are the ones before whose end as many base spans start as end before their start. A candidate's place
+    among the sorted base positions, less the candidates before it, gives each number.
+    """
+
+    def base_before(position: str, base_position: str, base_first: bool) -> str:
+        points = f"transform({base}, b -> struct(b.{base_position} AS at, {int(not base_first)} AS turn, -1 AS n))"
+        asked = f"transform({more}, (c, n) -> struct(c.{position} AS at, {int(base_first)} AS turn, n AS n))"
+        return f"filter(transform(array_sort(concat({points}, {asked})), (x, i) -> if(x.n < 0, -1, i - x.n)), n -> n >= 0)"
+
+    kept = _let("started", base_before("end", "start", False), _let("ended", base_before("start", "end", True), f"filter({more}, (c, n) -> started[n] = ended[n])"))
+    return f"if(size({base}) = 0 or size({more}) = 0, {more}, {kept})"
 
 
 def _candidate_spans(docs: DataFrame, text: str) -> DataFrame:
@@ -91,8 +121,7 @@ def _candidate_spans(docs: DataFrame, text: str) -> DataFrame:
         for kind, pattern, holds in (*BASE, (LEARNED, CANDIDATE, "true"))
     ]
     marks = ", ".join([*(f"{sql} AS {name}" for name, sql in LABELLERS.items()), *(f"int({sql}) AS {name}" for name, sql in SHAPES.items())])
-    more = f"filter({each[-1]}, x -> not exists(base, b -> x.start < b.end and b.start < x.end))"
-    spans = f"transform(concat(base, {more}), s -> struct(s.kind, s.start, s.end, {marks}))"
+    spans = f"transform(concat(base, {_let('more', each[-1], _apart('more', 'base'))}), s -> struct(s.kind, s.start, s.end, {marks}))"
     return docs.withColumn("spans", F.expr(_let("base", f"concat({', '.join(each[:-1])})", spans)))
 
 
