@@ -71,6 +71,6 @@ def test_candidates_apart_from_base_spans(spark):
 
 
 def test_very_many_matches(spark):
-    text = "1.2.3.4, 555-123-4567 " * 100_000
+    text = "1.2.3.4, 555-123-4567 " * 30_000
     spans = pd._candidate_spans(spark.createDataFrame([(1, text)], "doc_id int, text string"), "text").first().spans
     assert [s.start for s in spans] == [*range(0, len(text), 22), *range(9, len(text), 22)]

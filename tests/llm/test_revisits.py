@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -50,6 +51,20 @@ def test_many_records_of_one_page(spark):
     assert _resolve(spark, []) == []
 
 
+def test_every_earlier_response_searched(spark):
+    rng = random.Random(5)
+    rows = [
+        (f"{i:04}", f"http://{rng.choice('aab')}.example", rng.randrange(400), *rng.choice([("response", 200), ("response", 404), ("revisit", 304)]), f"ETag: {rng.randrange(2)}")
+        for i in range(900)
+    ]
+    expected = []
+    for i, url, hour, kind, _, tag in rows:
+        if kind == "revisit":
+            stored = max(((r[2], r[0], r[5]) for r in rows if r[1] == url and r[4] == 200 and r[2] < hour), default=None)
+            expected.append((i, stored and stored[1], "missing" if stored is None else "resolved" if stored[2] == tag else "changed"))
+    assert [row[:3] for row in _resolve(spark, rows)] == expected
+
+
 def test_canonical_urls(spark):
     same = ["http://www.b.example/p?b=2&a=1", "HTTPS://B.example:443/p/?a=1&utm_source=x&b=2#f", " http://b.example:80/p?a=1&b=2 "]
     other = ["http://b.example/P?a=1&b=2", "http://b.example/p", "", "http://b.example:8080/p?a=1&b=2"]
