@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.json import field_type, parse_object
+from tickwarden.functions.json import field_type, parse_object, sorted_keys
 from tickwarden.functions.times import iso_parses, iso_to_timestamp, run_stamp_time
+from tickwarden.sources.landing import parsed_lines
 
 CONTRACT_KEYS = ("symbol", "price", "currency", "ts_market", "ts_ingest", "source")
 _STRING_KEYS = ("symbol", "currency", "ts_market", "ts_ingest", "source")
@@ -64,6 +65,30 @@ def duplicate_landings(landed: DataFrame, dataset: str) -> DataFrame:
     )
 
 
+def schema_drift(landed: DataFrame, dataset: str) -> DataFrame:
+    """Which keys and JSON types the landed lines carry, in how many lines and runs, and since when.
+
+    A line that isn't one JSON object counts under the empty key as 'corrupt'. The lines of a run
+    mostly have the same fields, so they are first counted by run and whole list of fields; only these
+    few lists are taken apart.
+    """
+    obj = F.col("_obj")
+    spark_type = lambda key: F.coalesce(F.schema_of_variant(obj[key]), F.lit("VOID"))
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    json_type = lambda t: F.coalesce(F.create_map(*(F.lit(x) for pair in names.items() for x in pair))[F.substring_index(t, "<", 1)], F.lit("number"))
+    field = lambda key, type: F.struct(key.alias("key"), type.alias("type"))
+    fields = F.when(obj.isNull(), F.array(field(F.lit(""), F.lit("corrupt")))).otherwise(
+        F.transform(sorted_keys(obj), lambda key: field(key, json_type(spark_type(key))))
+    )
+    seen = (F.min("first_landed").alias("first_landed"), F.max("last_landed").alias("last_landed"))
+    shapes = parsed_lines(landed).groupBy("run_id", fields.alias("fields")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")
+    )
+    in_runs = shapes.select("*", F.explode("fields").alias("field")).groupBy("field", "run_id").agg(F.sum("n_lines").alias("n_lines"), *seen)
+    totals = in_runs.groupBy("field").agg(F.sum("n_lines").alias("n_lines"), F.count(F.lit(1)).alias("n_runs"), *seen)
+    return totals.select(F.lit(dataset).alias("dataset"), "field.key", "field.type", "n_lines", "n_runs", "first_landed", "last_landed")
+
+
 def ingest_latency_quantiles(normalized_landed: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Per source and UTC landing day: event count and approximate p50/p95/p99 of the delay
     from market time to landing, in seconds.

@@ -655,6 +655,12 @@ def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
     return ev.unionByName(audits.duplicate_landings(b.landed.select("run_id", "seq", "landed_at"), "bars"))
 
 
+def raw_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The keys and value types that raw price and bar lines carry, to notice format changes at the providers."""
+    events = audits.schema_drift(PriceFlow(spark, root).landed, "events")
+    return events.unionByName(audits.schema_drift(BarFlow(spark, root).landed, "bars"))
+
+
 def ingest_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return audits.ingest_latency_quantiles(PriceFlow(spark, root).normalized_landed)
 

@@ -1048,6 +1048,28 @@ FROM ({LATEST_PRICES_SQL}) b LEFT JOIN ({_WITHOUT_SOURCE_SQL}) a USING (symbol)
 WHERE (a.run_id, a.seq) IS DISTINCT FROM (b.run_id, b.seq)
 """
 
+RAW_SCHEMA_DRIFT_SQL = """
+WITH lines AS (
+  SELECT dataset, run_id, seq, max(payload) AS payload, min(landed_at) AS landed_at
+  FROM (SELECT 'events' AS dataset, * FROM price_events UNION ALL BY NAME SELECT 'bars' AS dataset, * FROM daily_bars_raw)
+  GROUP BY dataset, run_id, seq
+),
+objs AS (
+  SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS obj FROM lines
+),
+fields AS (
+  SELECT dataset, run_id, seq, landed_at, '' AS key, 'corrupt' AS type FROM objs WHERE obj IS NULL
+  UNION ALL
+  SELECT dataset, run_id, seq, landed_at, e.key,
+         CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                     WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END
+  FROM objs, json_each(obj) e
+)
+SELECT dataset, key, type, count(DISTINCT (run_id, seq)) AS n_lines, count(DISTINCT run_id) AS n_runs,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM fields GROUP BY dataset, key, type
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for the jobs whose result the SQL states."""
@@ -1118,4 +1140,5 @@ def reference_sql() -> dict[str, str]:
         "withdraw_source": WITHDRAW_SOURCE_SQL,
         "complete_bar_history": COMPLETE_BAR_HISTORY_SQL,
         "poll_coverage": POLL_COVERAGE_SQL,
+        "raw_schema_drift": RAW_SCHEMA_DRIFT_SQL,
     }

@@ -39,7 +39,7 @@ def distinct_lines(landed: DataFrame) -> DataFrame:
     return landed.groupBy("run_id", "seq").agg(F.max("payload").alias("payload"), F.min("landed_at").alias("landed_at"))
 
 
-def _parsed(landed: DataFrame) -> DataFrame:
+def parsed_lines(landed: DataFrame) -> DataFrame:
     """Distinct lines with the chosen payload parsed once, inside the dedup aggregation.
 
     Parsing in the aggregation's result keeps the parse where filters cannot be
@@ -60,7 +60,7 @@ def scan_price_zone(price_events: DataFrame) -> DataFrame:
     price from a number.
     """
     obj = F.col("_obj")
-    return _parsed(price_events.select("run_id", "seq", "payload", "landed_at")).select(
+    return parsed_lines(price_events.select("run_id", "seq", "payload", "landed_at")).select(
         "run_id",
         "seq",
         "landed_at",
@@ -74,7 +74,7 @@ def scan_price_zone(price_events: DataFrame) -> DataFrame:
 def scan_bar_zone(daily_bars_raw: DataFrame) -> DataFrame:
     """Landed daily-bar lines with the fixed raw schema plus the keys each line carries."""
     obj = F.col("_obj")
-    return _parsed(daily_bars_raw.select("run_id", "seq", "payload", "landed_at")).select(
+    return parsed_lines(daily_bars_raw.select("run_id", "seq", "payload", "landed_at")).select(
         "run_id",
         "seq",
         "landed_at",
