@@ -95,7 +95,7 @@ def scan_zone(spark, path: str, schema: str, run_id_from_file: bool = False) ->
     Lines that do not parse are kept with their text in ``_corrupt_record``
     instead of failing the read. With ``run_id_from_file`` a missing run_id is
     taken from a ``<dataset>_<run_id>.jsonl`` file name, so files written one per
-    run can be replayed.
+    run can be replayed. The dataset's name may hold underscores, a run_id doesn't.
     """
     df = (
         spark.read.schema(f"{schema}, _corrupt_record string")
@@ -105,6 +105,6 @@ def scan_zone(spark, path: str, schema: str, run_id_from_file: bool = False) ->
         .json(path)
     )
     if run_id_from_file:
-        from_name = F.regexp_extract(F.col("_metadata.file_name"), r"^[^_]+_(.+)\.jsonl$", 1)
+        from_name = F.regexp_extract(F.col("_metadata.file_name"), r"_([^_]+)\.jsonl$", 1)
         df = df.withColumn("run_id", F.coalesce(F.col("run_id"), F.nullif(from_name, F.lit(""))))
     return df
