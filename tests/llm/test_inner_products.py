@@ -47,9 +47,11 @@ def test_huge_components_count_as_the_largest(spark):
     assert _search(spark, [(0, [1e300]), (1, [1.0])]) == [(0, 1, 1, 2**27 * 256)]
 
 
-def test_coordinate_pruning_keeps_all_close_vectors():
+@pytest.mark.parametrize("middle", [None, [1.0, 0.3, 0.0], [-1.0, 0.1, 0.2], [0.05, 1.0]])
+def test_coordinate_pruning_keeps_all_close_vectors(middle):
     random = np.random.default_rng(5)
-    vectors = np.floor(1000 * (random.normal(size=8) + random.normal(size=(3000, 8)) * 0.5))
+    middle = random.normal(size=8) if middle is None else np.array(middle)
+    vectors = np.floor(1000 * (middle + random.normal(size=(3000, len(middle))) * 0.5))
     block = inner_products.Block(np.arange(3000), vectors)
     for cosine in (0.9, 0.99):
         for query in block.units[::100]:

@@ -73,8 +73,9 @@ class Block:
         spread = np.sqrt(max(0.0, 1 - cosine * cosine))
         for f in np.argsort(-np.abs(unit))[:COORDINATES]:
             middle, reach = unit[f] * cosine, spread * np.sqrt(max(0.0, 1 - unit[f] ** 2)) + SLACK
-            # A higher cosine moves the range towards the query's own coordinate.
-            low, high = min(middle - reach, unit[f] - SLACK), max(middle + reach, unit[f] + SLACK)
+            # Where the axis itself is as close to the query as demanded, the range goes up to the axis.
+            low = middle - reach if unit[f] > SLACK - cosine else -np.inf
+            high = middle + reach if unit[f] < cosine - SLACK else np.inf
             inside &= (self.units[:n, f] >= low) & (self.units[:n, f] <= high)
         return np.flatnonzero(inside)
 
