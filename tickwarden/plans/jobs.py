@@ -145,8 +145,17 @@ def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _routed_prices(flow: PriceFlow) -> DataFrame:
-    return serving.route(flow.normalized, flow.verdicts, "curated", "quarantine").select(*ROUTED_PRICE_COLUMNS)
+def _write_verdicts(spark: SparkSession, verdicts: DataFrame, path: str) -> DataFrame:
+    zones.write_table(verdicts, path)
+    return spark.read.parquet(path)
+
+
+def _lines_judged(landed: DataFrame, verdicts: DataFrame, ok: bool) -> DataFrame:
+    """The landed lines of passing or of failing runs.
+
+    Lines are filtered before they are parsed and deduplicated, so each zone's write handles the lines of its
+    own runs, and only the verdicts have to be kept in between."""
+    return landed.join(verdicts.filter(F.col("ok") == F.lit(ok)).select("run_id"), "run_id", "left_semi")
 
 
 def route_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -156,19 +165,16 @@ def route_prices(spark: SparkSession, root: str, out: str | None = None) -> Data
     ensure_checkpoint_dir(spark)
     flow = PriceFlow(spark, root)
     out = out or work_dir(spark, "route_prices")
-    return _write_price_zones(spark, _routed_prices(flow), out)
+    _write_price_zones(flow, _write_verdicts(spark, flow.verdicts, work_dir(spark, "price_verdicts")), out)
+    return _read_price_zones(spark, out)
 
 
-def _write_price_zones(spark: SparkSession, routed: DataFrame, out: str) -> DataFrame:
-    routed = routed.persist()
+def _write_price_zones(flow: PriceFlow, verdicts: DataFrame, out: str) -> None:
+    runs = verdicts.select("run_id")
     cols = [c for c in ROUTED_PRICE_COLUMNS if c != "zone"]
-    runs = routed.select("run_id").distinct()
-    zones.write_runs(spark, routed.filter(F.col("zone") == "curated").select(*cols), f"{out}/curated/prices", replaced=runs)
-    zones.write_runs(
-        spark, routed.filter(F.col("zone") == "quarantine").select(*cols), f"{out}/quarantine/streaming", fmt="json", replaced=runs
-    )
-    routed.unpersist()
-    return _read_price_zones(spark, out)
+    for ok, path, fmt in ((True, f"{out}/curated/prices", "parquet"), (False, f"{out}/quarantine/streaming", "json")):
+        judged = PriceFlow(flow.spark, flow.root, flow.now, landed=_lines_judged(flow.landed, verdicts, ok))
+        zones.write_runs(flow.spark, judged.normalized.select(*cols), path, fmt=fmt, replaced=runs)
 
 
 def _read_price_zones(spark: SparkSession, out: str) -> DataFrame:
@@ -187,10 +193,8 @@ def batch_price_ingest(spark: SparkSession, root: str, out: str | None = None) -
     zones.write_runs(spark, flow.lines.select("run_id", "seq", "landed_at", "payload"), f"{out}/raw/prices", fmt="json")
     raw = zones.read_zone(spark, f"{out}/raw/prices", "json", RAW_LINES)
     replay = PriceFlow(spark, root, landed=raw)
-    zones.write_table(replay.verdicts, f"{out}/verdicts/prices")
-    verdicts = spark.read.parquet(f"{out}/verdicts/prices")
-    routed = serving.route(replay.normalized, verdicts, "curated", "quarantine").select(*ROUTED_PRICE_COLUMNS)
-    return _write_price_zones(spark, routed, out)
+    _write_price_zones(replay, _write_verdicts(spark, replay.verdicts, f"{out}/verdicts/prices"), out)
+    return _read_price_zones(spark, out)
 
 
 def take_up_landings(spark: SparkSession, landed: DataFrame, out: str) -> None:
@@ -211,7 +215,7 @@ def take_up_landings(spark: SparkSession, landed: DataFrame, out: str) -> None:
     zones.write_runs(spark, distinct_lines(lines).select("run_id", "seq", "landed_at", "payload"), path, fmt="json")
     raw = zones.read_zone(spark, path, "json", RAW_LINES)
     flow = PriceFlow(spark, "", landed=raw.join(landed.select("run_id").distinct(), "run_id", "left_semi"))
-    _write_price_zones(spark, _routed_prices(flow), out)
+    _write_price_zones(flow, _write_verdicts(spark, flow.verdicts, work_dir(spark, "price_verdicts")), out)
 
 
 def incremental_price_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -237,14 +241,10 @@ def route_ohlc(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     ensure_checkpoint_dir(spark)
     flow = BarFlow(spark, root)
     out = out or work_dir(spark, "route_ohlc")
-    routed = serving.route(flow.curated, flow.run_verdicts, "analytics", "quarantine").persist()
-    cols = list(CURATED_COLUMNS)
-    runs = routed.select("run_id").distinct()
-    zones.write_runs(spark, routed.filter(F.col("zone") == "analytics").select(*cols), f"{out}/analytics/ohlc_daily", replaced=runs)
-    zones.write_runs(
-        spark, routed.filter(F.col("zone") == "quarantine").select(*cols), f"{out}/quarantine/batch/ohlc_daily", fmt="json", replaced=runs
-    )
-    routed.unpersist()
+    verdicts = _write_verdicts(spark, flow.run_verdicts, work_dir(spark, "bar_verdicts"))
+    for ok, path, fmt in ((True, f"{out}/analytics/ohlc_daily", "parquet"), (False, f"{out}/quarantine/batch/ohlc_daily", "json")):
+        judged = BarFlow(spark, root, landed=_lines_judged(flow.landed, verdicts, ok))
+        zones.write_runs(spark, judged.curated, path, fmt=fmt, replaced=verdicts.select("run_id"))
     schema = (
         "run_id string, seq bigint, symbol string, date string, open double, high double, low double, close double, "
         "volume bigint, currency string, ts_market string, ts_ingest string, source string"
