@@ -27,11 +27,12 @@ WRONG_SOURCE, WRONG_SINCE = "relay-7", "2025-12-01T00:00:00Z"
 
 def publish(store: Store, flow: PriceFlow) -> Store:
     """Route all events to the two zones and serve the latest trusted prices; withdrawn runs stay in quarantine."""
-    events = flow.normalized.select(*[c.split()[0] for c in EVENTS_SCHEMA.split(", ")])
-    passing = flow.verdicts.filter("ok").select("run_id").join(store.read("withdrawn", WITHDRAWN_SCHEMA), "run_id", "left_anti")
+    columns = [c.split()[0] for c in EVENTS_SCHEMA.split(", ")]
+    verdicts = flow.verdicts.checkpoint()  # both zones need them
+    passing = verdicts.filter("ok").select("run_id").join(store.read("withdrawn", WITHDRAWN_SCHEMA), "run_id", "left_anti")
     change = store.change()
-    change.replace("curated", events.join(passing, "run_id", "left_semi"), run_day())
-    change.replace("quarantine", events.join(passing, "run_id", "left_anti"), run_day())
+    for zone, how in (("curated", "left_semi"), ("quarantine", "left_anti")):
+        change.replace(zone, flow.only(passing, how).normalized.select(*columns), run_day())
     served = serving.upsert_latest(flow.snapshot, change.read("curated", EVENTS_SCHEMA))
     change.replace("serving", served, F.lit("all"))
     return change.commit()
